@@ -52,7 +52,7 @@ def days_since_invoice(auth_ts: Column | str, invoice_date: Column | str) -> Col
 
     Either input NULL gives 0.
     """
-    midnight = F.to_timestamp_ntz(_col(invoice_date).cast("string"))
+    midnight = _col(invoice_date).cast("timestamp_ntz")
     days = F.timestamp_diff("DAY", midnight, F.coalesce(_col(auth_ts), midnight))
     return F.coalesce(F.greatest(F.lit(0), days), F.lit(0)).cast("int")
 

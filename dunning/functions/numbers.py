@@ -14,7 +14,7 @@ def coerce_amount(amount: Column | str, from_text: bool = False) -> Column:
     Set ``from_text`` when the column still holds text.
     """
     a = F.col(amount) if isinstance(amount, str) else amount
-    as_double = F.try_cast(a, "double") if from_text else a.cast("double")
+    as_double = a.try_cast("double") if from_text else a.cast("double")
     return F.coalesce(F.nanvl(as_double, F.lit(None).cast("double")), F.lit(0.0))
 
 

@@ -27,7 +27,7 @@ def empty_as_null(text: Column | str) -> Column:
 def parse_decimal(text: Column | str) -> Column:
     """Decimal text after trimming, as a wide decimal; anything else (including
     'NaN' and infinities) is NULL."""
-    return F.try_cast(F.trim(_col(text)), _WIDE_DECIMAL)
+    return F.trim(_col(text)).try_cast(_WIDE_DECIMAL)
 
 
 def parse_number(text: Column | str) -> Column:
@@ -39,19 +39,19 @@ def parse_whole(text: Column | str, type_name: str = "int") -> Column:
     """A whole number ('2' or '2.0') as an integer; fractions, text and values
     out of range are NULL."""
     d = parse_decimal(text)
-    return F.when(d == F.floor(d), F.try_cast(d, type_name))
+    return F.when(d == F.floor(d), d.try_cast(type_name))
 
 
 def parse_amount(text: Column | str) -> Column:
     """Amount text rounded half up to cents, as decimal(14,2); NULL when it does
     not parse or does not fit."""
-    return F.try_cast(F.round(parse_decimal(text), 2), "decimal(14,2)")
+    return F.round(parse_decimal(text), 2).try_cast("decimal(14,2)")
 
 
 def parse_iso_date(text: Column | str) -> Column:
     """An ISO 'YYYY-MM-DD' date naming a real day; anything else is NULL."""
     t = F.trim(_col(text))
-    return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_flag(text: Column | str) -> Column:

@@ -51,10 +51,17 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def stable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` with a reliable checkpoint and return the reloaded frame."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stable(df: DataFrame, name: str = "scan") -> DataFrame:
+    """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
+
+    This cuts the lineage like a reliable checkpoint: the written rows, not a
+    recomputation, are what later jobs see, even if executors are lost. A
+    columnar table is cheaper to write and read than serialised row blocks.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def sorted_partitions(df: DataFrame, order: list[Column]) -> DataFrame:

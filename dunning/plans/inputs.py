@@ -34,10 +34,25 @@ def staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging(transactions(spark, data_dir))
 
 
+_FEATURES: dict[tuple, DataFrame] = {}
+
+
 def features(spark: SparkSession, data_dir: str, as_of: dt.datetime = EXTRACTED_AT) -> DataFrame:
-    """The invoice feature table, persisted because training, scoring and
-    profiling all read it more than once."""
-    return feature_table(staged_transactions(spark, data_dir), as_of).persist(StorageLevel.MEMORY_AND_DISK)
+    """The invoice feature table, built once per session and folder and
+    persisted, because training, scoring and profiling all read it, often
+    more than once in one job."""
+    key = (id(spark.sparkContext), os.path.abspath(data_dir), as_of)
+    if key not in _FEATURES:
+        table = feature_table(staged_transactions(spark, data_dir), as_of)
+        _FEATURES[key] = table.persist(StorageLevel.MEMORY_AND_DISK)
+    return _FEATURES[key]
+
+
+def forget_features() -> None:
+    """Unpersist and forget every feature table built so far."""
+    for table in _FEATURES.values():
+        table.unpersist()
+    _FEATURES.clear()
 
 
 def training_rows(feature_rows: DataFrame, cutoff: dt.date = TRAIN_CUTOFF) -> DataFrame:

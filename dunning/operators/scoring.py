@@ -16,7 +16,9 @@ from dunning.operators.model import RecoveryModel, probability, require_features
 from dunning.operators.scan import global_rank
 from dunning.schema import CAPACITY_K, LABEL, REPORT_COLUMNS
 
-VALUE_ORDER = [F.col("ev_recovered").desc(), F.col("order_id").asc_nulls_last()]
+def value_order() -> list[Column]:
+    """Ranking order: unrounded expected value descending, then order_id, NULL last."""
+    return [F.col("ev_recovered").desc(), F.col("order_id").asc_nulls_last()]
 
 
 def rows_to_score(df: DataFrame, scope: str = "unpaid") -> DataFrame:
@@ -60,7 +62,7 @@ def rank_by_value(scored: DataFrame) -> DataFrame:
     """Add ``rank``: 1-based, by unrounded ev_recovered descending, then
     order_id ascending with NULL last. Computed with a distributed global
     sort, never a single-partition window."""
-    return global_rank(scored, VALUE_ORDER, "rank")
+    return global_rank(scored, value_order(), "rank")
 
 
 def flag_top_k(ranked: DataFrame, k: int = CAPACITY_K) -> DataFrame:
@@ -79,7 +81,7 @@ def capacity_cutoff(scored: DataFrame, k: int = CAPACITY_K) -> DataFrame:
     Only the top k rows are kept per partition and merged, so the cost does
     not depend on a full sort.
     """
-    top = scored.select("ev_recovered", "order_id").orderBy(*VALUE_ORDER).limit(k)
+    top = scored.select("ev_recovered", "order_id").orderBy(*value_order()).limit(k)
     return top.agg(
         F.lit(k).cast("int").alias("k_requested"),
         F.count(F.lit(1)).cast("bigint").alias("k_effective"),
@@ -178,10 +180,10 @@ def capacity_curve(scored: DataFrame, capacities: tuple[int, ...]) -> DataFrame:
     """
     spark = scored.sparkSession
     kmax = max(capacities)
-    top = scored.select("order_id", "amount", "p_recover_30d", "ev_recovered").orderBy(*VALUE_ORDER).limit(kmax)
-    upto = Window.orderBy(*VALUE_ORDER).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    top = scored.select("order_id", "amount", "p_recover_30d", "ev_recovered").orderBy(*value_order()).limit(kmax)
+    upto = Window.orderBy(*value_order()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cumulative = top.select(
-        F.row_number().over(Window.orderBy(*VALUE_ORDER)).alias("r"),
+        F.row_number().over(Window.orderBy(*value_order())).alias("r"),
         F.sum("amount").over(upto).alias("flagged_amount"),
         F.sum("ev_recovered").over(upto).alias("flagged_ev"),
         F.avg("p_recover_30d").over(upto).alias("mean_probability"),

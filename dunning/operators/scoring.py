@@ -16,9 +16,18 @@ from dunning.operators.model import RecoveryModel, probability, require_features
 from dunning.operators.scan import global_rank
 from dunning.schema import CAPACITY_K, LABEL, REPORT_COLUMNS
 
-def value_order() -> list[Column]:
-    """Ranking order: unrounded expected value descending, then order_id, NULL last."""
-    return [F.col("ev_recovered").desc(), F.col("order_id").asc_nulls_last()]
+# Columns that break remaining ties, so reruns rank equal-value rows the same way.
+TIE_BREAK = ["customer_id", "provider", "payment_method", "currency", "country", "device", "retries", "p_recover_30d"]
+
+
+def value_order(columns: list[str] | None = None) -> list[Column]:
+    """Ranking order: unrounded expected value descending, then order_id with
+    NULL last; with ``columns`` (a frame's columns) the report columns present
+    then break the remaining ties, so reruns agree."""
+    order = [F.col("ev_recovered").desc(), F.col("order_id").asc_nulls_last()]
+    if columns is not None:
+        order += [F.col(c).asc_nulls_last() for c in TIE_BREAK if c in columns]
+    return order
 
 
 def rows_to_score(df: DataFrame, scope: str = "unpaid") -> DataFrame:
@@ -62,7 +71,7 @@ def rank_by_value(scored: DataFrame) -> DataFrame:
     """Add ``rank``: 1-based, by unrounded ev_recovered descending, then
     order_id ascending with NULL last. Computed with a distributed global
     sort, never a single-partition window."""
-    return global_rank(scored, value_order(), "rank")
+    return global_rank(scored, value_order(scored.columns), "rank")
 
 
 def flag_top_k(ranked: DataFrame, k: int = CAPACITY_K) -> DataFrame:

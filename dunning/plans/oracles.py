@@ -1,6 +1,6 @@
 """DuckDB SQL stating what some jobs return, over views named after the input
-tables (raw_transactions, uploaded_invoices, model_members). Each statement
-lives in a .sql file beside the job that computes the same thing."""
+tables (raw_transactions, uploaded_invoices, model_members). Tests compare the
+Spark jobs with these statements; they are written for clarity, not speed."""
 
 from __future__ import annotations
 
@@ -8,9 +8,231 @@ from pathlib import Path
 
 _HERE = Path(__file__).parent
 
-# Query name -> file holding its SQL.
-_FILES = {
-    "build_feature_table": "feature_table.sql",
-}
+# The invoice feature table (see feature_table.sql).
+FEATURE_TABLE_SQL = (_HERE / "feature_table.sql").read_text()
+
+# The typed transaction table is the raw table itself.
+TRANSACTIONS_SQL = "SELECT * FROM raw_transactions"
+
+# Staged rows: 17 columns passed through, the label recomputed.
+STAGING_SQL = """
+SELECT order_id, customer_id, provider, payment_method, currency, amount, country, device,
+       transaction_type, result_status, reason_code, auth_ts, capture_ts, retries,
+       chargeback_flag, invoice_date, payment_date,
+       coalesce(payment_date <= invoice_date + INTERVAL 30 DAY, false) AS label_recovered_30d
+FROM raw_transactions
+"""
+
+# Extra rows of the same-day history join, per customer.
+SAME_DAY_FANOUT_SQL = """
+SELECT customer_id, count(*) AS shared_days, sum(m) AS rows, sum(m * m) AS joined_rows, max(m) AS max_same_day
+FROM (SELECT customer_id, invoice_date, count(*) AS m FROM raw_transactions
+      WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL GROUP BY 1, 2 HAVING count(*) >= 2)
+GROUP BY customer_id
+"""
+
+# Invoices, recovered, unpaid and rate per invoice month.
+MONTHLY_RECOVERY_SQL = f"""
+SELECT date_trunc('month', invoice_date)::DATE AS month, count(*) AS invoices,
+       count(*) FILTER (WHERE label_recovered_30d) AS recovered,
+       count(*) FILTER (WHERE payment_date IS NULL) AS unpaid,
+       count(*) FILTER (WHERE label_recovered_30d) / count(*) AS recovery_rate
+FROM ({STAGING_SQL}) WHERE invoice_date IS NOT NULL GROUP BY 1
+"""
+
+# Probability of the delivered model for every feature row.
+_SCORED_ROWS = f"""
+ft AS (SELECT *, row_number() OVER () AS _rid FROM ({FEATURE_TABLE_SQL})),
+per_member AS (
+    SELECT ft._rid, 1 / (1 + exp(m.platt_a * (m.intercept
+        + m.w_success * CASE WHEN ft.result_status = 'success' THEN 1 ELSE 0 END
+        + m.w_retries * coalesce(ft.retries, m.fill_retries)
+        + m.w_prior_rate * coalesce(ft.customer_prior_success_rate, m.fill_prior_rate)
+        + m.w_amount * coalesce(CAST(ft.amount AS DOUBLE), m.fill_amount)) + m.platt_b)) AS p
+    FROM ft, model_members m
+),
+predicted AS (SELECT ft.*, avg(p) AS p FROM ft JOIN per_member USING (_rid) GROUP BY ALL)
+"""
+
+PREDICTED_PROBABILITY_SQL = f"""
+WITH {_SCORED_ROWS}
+SELECT order_id, customer_id, invoice_date, p AS p_recover_30d FROM predicted
+"""
+
+# Unpaid rows (all rows when none is unpaid), valued and ranked.
+_RANKED = f"""
+WITH {_SCORED_ROWS},
+chosen AS (SELECT * FROM predicted
+           WHERE payment_date IS NULL OR NOT EXISTS (SELECT 1 FROM predicted WHERE payment_date IS NULL)),
+valued AS (SELECT *, coalesce(CAST(amount AS DOUBLE), 0) AS amt, coalesce(CAST(amount AS DOUBLE), 0) * p AS ev FROM chosen),
+ranked AS (SELECT *, row_number() OVER (ORDER BY ev DESC, order_id ASC NULLS LAST, customer_id ASC NULLS LAST,
+           provider ASC NULLS LAST, payment_method ASC NULLS LAST, currency ASC NULLS LAST, country ASC NULLS LAST,
+           device ASC NULLS LAST, retries ASC NULLS LAST, p ASC NULLS LAST) AS rnk FROM valued)
+"""
+
+RANK_BY_VALUE_SQL = f"""
+{_RANKED}
+SELECT order_id, customer_id, amt AS amount, p AS p_recover_30d, ev AS ev_recovered, rnk AS rank FROM ranked
+"""
+
+FLAG_TOP_K_SQL = f"""
+{_RANKED}
+SELECT order_id, customer_id, ev AS ev_recovered, rnk AS rank, CASE WHEN rnk <= 500 THEN 1 ELSE 0 END AS priority_flag
+FROM ranked
+"""
+
+CAPACITY_CUTOFF_SQL = f"""
+{_RANKED}
+SELECT 500 AS k_requested, least(500, count(*)) AS k_effective,
+       min(ev) FILTER (WHERE rnk <= 500) AS cutoff_ev
+FROM ranked
+"""
+
+# The batch scoring report: rounded scores, flags and export position.
+SCORED_REPORT_SQL = f"""
+{_RANKED}
+SELECT order_id, customer_id, provider, payment_method, currency, country, device, amt AS amount, retries,
+       round_even(p * 10000, 0) / 10000 AS p_recover_30d, round_even(ev * 100, 0) / 100 AS ev_recovered,
+       CASE WHEN rnk <= 500 THEN 1 ELSE 0 END AS priority_flag, rnk AS export_position
+FROM ranked
+"""
+
+OUTREACH_KPIS_SQL = f"""
+{_RANKED},
+report AS (SELECT label_recovered_30d AS y, amt, round_even(p * 10000, 0) / 10000 AS pr,
+                  round_even(ev * 100, 0) / 100 AS evr, rnk <= 500 AS flag FROM ranked)
+SELECT count(*) AS scored_rows, count(*) FILTER (WHERE flag) AS flagged_rows, avg(pr) AS mean_probability,
+       coalesce(sum(amt) FILTER (WHERE flag), 0) AS flagged_amount,
+       coalesce(sum(evr) FILTER (WHERE flag), 0) AS flagged_ev,
+       avg(y) AS base_rate, avg(y) FILTER (WHERE flag) AS top_rate,
+       CASE WHEN avg(y) <> 0 THEN (avg(y) FILTER (WHERE flag)) / avg(y) END AS lift
+FROM report
+"""
+
+TOTALS_BY_CURRENCY_SQL = f"""
+{_RANKED}
+SELECT currency, count(*) AS flagged_rows, sum(amt) AS flagged_amount,
+       sum(round_even(ev * 100, 0) / 100) AS flagged_ev
+FROM ranked WHERE rnk <= 500 GROUP BY currency
+"""
+
+_TRAIN = f"(SELECT * FROM ({FEATURE_TABLE_SQL}) WHERE invoice_date < DATE '2025-01-01')"
+_TEST = f"(SELECT * FROM ({FEATURE_TABLE_SQL}) WHERE invoice_date >= DATE '2025-01-01')"
 
-ORACLE_SQL = {name: (_HERE / file).read_text() for name, file in _FILES.items()}
+SPLIT_SUMMARY_SQL = f"""
+SELECT s.split, coalesce(c.rows, 0) AS rows, c.positive_rate
+FROM (VALUES ('train'), ('test')) s(split)
+LEFT JOIN (SELECT CASE WHEN invoice_date < DATE '2025-01-01' THEN 'train' ELSE 'test' END AS split,
+                  count(*) AS rows, avg(label_recovered_30d) AS positive_rate
+           FROM ({FEATURE_TABLE_SQL}) WHERE invoice_date IS NOT NULL GROUP BY 1) c USING (split)
+"""
+
+AMOUNT_BUCKET_COUNTS_SQL = f"""
+SELECT amount_bucket, count(*) AS rows, row_number() OVER (ORDER BY count(*) DESC, amount_bucket) AS position
+FROM {_TRAIN} WHERE amount_bucket IS NOT NULL GROUP BY 1
+"""
+
+TOP_PROVIDERS_SQL = f"""
+SELECT provider, rows, position FROM (
+  SELECT provider, count(*) AS rows, row_number() OVER (ORDER BY count(*) DESC, provider) AS position
+  FROM {_TRAIN} WHERE provider IS NOT NULL GROUP BY 1) WHERE position <= 10
+"""
+
+NUMERIC_MEDIANS_SQL = f"""
+SELECT feature, median, median IS NOT NULL AS kept FROM (
+  SELECT unnest(['amount', 'retries', 'days_since_invoice', 'days_since_last_event', 'prev_success_cnt',
+                 'prev_total_cnt', 'customer_prior_success_rate']) AS feature,
+         unnest([quantile_cont(CAST(amount AS DOUBLE), 0.5), quantile_cont(CAST(retries AS DOUBLE), 0.5),
+                 quantile_cont(CAST(days_since_invoice AS DOUBLE), 0.5),
+                 quantile_cont(CAST(days_since_last_event AS DOUBLE), 0.5), quantile_cont(prev_success_cnt, 0.5),
+                 quantile_cont(prev_total_cnt, 0.5), quantile_cont(customer_prior_success_rate, 0.5)]) AS median
+  FROM {_TRAIN})
+"""
+
+DESCRIBE_AMOUNT_SQL = f"""
+SELECT count(a) AS count, avg(a) AS mean, stddev_samp(a) AS std, min(a) AS min,
+       quantile_cont(a, 0.25) AS q25, quantile_cont(a, 0.5) AS q50, quantile_cont(a, 0.75) AS q75, max(a) AS max
+FROM (SELECT CAST(amount AS DOUBLE) AS a FROM {_TRAIN})
+"""
+
+CATEGORICAL_MODES_SQL = f"""
+WITH long AS (UNPIVOT {_TRAIN} ON provider, payment_method, currency, amount_bucket, country, device,
+              transaction_type, result_status INTO NAME feature VALUE value),
+counts AS (SELECT feature, value, count(*) AS n FROM long GROUP BY 1, 2),
+best AS (SELECT feature, value AS mode FROM counts
+         QUALIFY row_number() OVER (PARTITION BY feature ORDER BY n DESC, value) = 1)
+SELECT f.feature, b.mode, b.mode IS NOT NULL AS kept
+FROM (VALUES ('provider'), ('payment_method'), ('currency'), ('amount_bucket'), ('country'), ('device'),
+             ('transaction_type'), ('result_status')) f(feature) LEFT JOIN best b USING (feature)
+"""
+
+BALANCED_WEIGHTS_SQL = f"""
+SELECT label_recovered_30d, count(*) AS rows,
+       (SELECT count(*) FROM {_TRAIN}) / ((SELECT count(DISTINCT label_recovered_30d) FROM {_TRAIN}) * count(*)) AS weight
+FROM {_TRAIN} GROUP BY 1
+"""
+
+_CATEGORICAL = ["provider", "payment_method", "currency", "amount_bucket", "country", "device",
+                "transaction_type", "result_status"]
+
+LABEL_RATE_BY_CATEGORY_SQL = (
+    "SELECT feature, value, count(*) AS rows, avg(y) AS label_rate FROM ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS feature, {c} AS value, CAST(label_recovered_30d AS DOUBLE) AS y FROM {_TRAIN}"
+        for c in _CATEGORICAL
+    )
+    + ") GROUP BY 1, 2"
+)
+
+_TEST_SCORED = f"""
+WITH {_SCORED_ROWS.replace(f"({FEATURE_TABLE_SQL})", f"{_TEST}")}
+"""
+
+BRIER_SCORE_SQL = f"""
+{_TEST_SCORED}
+SELECT count(*) AS rows, avg((p - label_recovered_30d) * (p - label_recovered_30d)) AS brier_score FROM predicted
+"""
+
+AVERAGE_PRECISION_SQL = f"""
+{_TEST_SCORED},
+per_score AS (SELECT p, count(*) AS n, sum(label_recovered_30d) AS pos FROM predicted GROUP BY p),
+cum AS (SELECT *, sum(n) OVER (ORDER BY p DESC) AS cn, sum(pos) OVER (ORDER BY p DESC) AS cp FROM per_score)
+SELECT sum(n) AS rows, sum(pos) AS positives,
+       CASE WHEN sum(pos) > 0 THEN sum(pos * cp / cn) / sum(pos) END AS average_precision
+FROM cum
+"""
+
+CALIBRATION_BINS_SQL = f"""
+{_TEST_SCORED}
+SELECT band, count(*) AS rows, avg(p) AS mean_p, avg(label_recovered_30d) AS label_rate FROM (
+  SELECT p, label_recovered_30d, (p >= 0.1)::INT + (p >= 0.2)::INT + (p >= 0.3)::INT + (p >= 0.4)::INT
+         + (p >= 0.5)::INT + (p >= 0.6)::INT + (p >= 0.7)::INT + (p >= 0.8)::INT + (p >= 0.9)::INT AS band
+  FROM predicted) GROUP BY band
+"""
+
+# Query name -> statement.
+ORACLE_SQL = {
+    "conform_raw_transactions": TRANSACTIONS_SQL,
+    "staging_transactions": STAGING_SQL,
+    "build_feature_table": FEATURE_TABLE_SQL,
+    "history_join_fanout": SAME_DAY_FANOUT_SQL,
+    "recovery_rate_by_month": MONTHLY_RECOVERY_SQL,
+    "predict_recovery": PREDICTED_PROBABILITY_SQL,
+    "rank_by_value": RANK_BY_VALUE_SQL,
+    "flag_top_k": FLAG_TOP_K_SQL,
+    "capacity_cutoff": CAPACITY_CUTOFF_SQL,
+    "score_unpaid_invoices": SCORED_REPORT_SQL,
+    "recovery_kpis": OUTREACH_KPIS_SQL,
+    "top_k_totals_by_currency": TOTALS_BY_CURRENCY_SQL,
+    "split_summary": SPLIT_SUMMARY_SQL,
+    "amount_bucket_counts": AMOUNT_BUCKET_COUNTS_SQL,
+    "top_providers": TOP_PROVIDERS_SQL,
+    "numeric_medians": NUMERIC_MEDIANS_SQL,
+    "describe_amount": DESCRIBE_AMOUNT_SQL,
+    "categorical_modes": CATEGORICAL_MODES_SQL,
+    "balanced_weights": BALANCED_WEIGHTS_SQL,
+    "label_rate_by_category": LABEL_RATE_BY_CATEGORY_SQL,
+    "brier_score": BRIER_SCORE_SQL,
+    "average_precision": AVERAGE_PRECISION_SQL,
+    "calibration_bins": CALIBRATION_BINS_SQL,
+}

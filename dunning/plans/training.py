@@ -126,8 +126,10 @@ def train_model(
     rows = inputs.features(spark, data_dir)
     train = inputs.training_rows(rows, cutoff).persist(StorageLevel.MEMORY_AND_DISK)
     test = inputs.test_rows(rows, cutoff).persist(StorageLevel.MEMORY_AND_DISK)
-    base = RecoveryModel((fit_logistic(train).member(0),))
-    calibrated = fit_calibrated(P.stratified_folds(train, 3).persist(StorageLevel.MEMORY_AND_DISK))
+    full_fit = fit_logistic(train)
+    base = RecoveryModel((full_fit.member(0),))
+    folded = P.stratified_folds(train, 3).persist(StorageLevel.MEMORY_AND_DISK)
+    calibrated = fit_calibrated(folded, warm=full_fit)
     metrics = []
     for stage, model in (("uncalibrated", base), ("calibrated", calibrated)):
         scored = test.select(F.col(LABEL), probability(model).alias("p_recover_30d"))

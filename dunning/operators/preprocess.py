@@ -95,6 +95,26 @@ class Preprocessor:
                 cols.append((x == F.lit(v)).cast("double").alias(f"_x{len(cols) + 1}"))
         return cols
 
+    def encoded_columns(self) -> tuple[list[Column], list[tuple[str, int]]]:
+        """The design in compact form: standardised numeric columns ``_x1..``
+        and, per kept categorical feature, an int column ``_c1..`` holding the
+        0-based index of its (mode-filled) value in the vocabulary, or -1 for
+        an unseen value, with the vocabulary size. Expanding the codes to
+        indicators gives exactly :meth:`columns`."""
+        numeric = []
+        for feature, median, mean, scale in self.numeric:
+            x = F.coalesce(F.col(feature).cast("double"), F.lit(median))
+            numeric.append(((x - F.lit(mean)) / F.lit(scale)).alias(f"_x{len(numeric) + 1}"))
+        modes = dict(self.categorical)
+        codes, blocks = [], []
+        for feature, values in self.vocabulary:
+            name = f"_c{len(codes) + 1}"
+            lookup = F.create_map(*[v for j, val in enumerate(values) for v in (F.lit(val), F.lit(j))])
+            x = F.coalesce(F.col(feature), F.lit(modes[feature]))
+            codes.append(F.coalesce(F.try_element_at(lookup, x), F.lit(-1)).cast("int").alias(name))
+            blocks.append((name, len(values)))
+        return numeric + codes, blocks
+
     def member(self, member_id: int, intercept: float, coefficients: list[float], platt_a: float, platt_b: float) -> Member:
         """A scoring member from this preprocessing and fitted coefficients."""
         terms = []
@@ -142,37 +162,59 @@ def _long_categories(df: DataFrame, features: list[str]) -> DataFrame:
     return df.select(*features).unpivot([], features, "feature", "value")
 
 
+def category_counts(train: DataFrame, features: list[str] = CATEGORICAL_FEATURES) -> list[tuple[str, str, int]]:
+    """(feature, value, rows) for every non-NULL training value: one
+    aggregation, and its output is the size of the vocabulary."""
+    counts = _long_categories(train, features).where(F.col("value").isNotNull()).groupBy("feature", "value").count()
+    rows = counts.limit(MAX_CATEGORIES + 1).collect()
+    if len(rows) > MAX_CATEGORIES:
+        raise ValueError(f"more than {MAX_CATEGORIES} category values; too many for a parameter table")
+    return [(r["feature"], r["value"], r["count"]) for r in rows]
+
+
+def _code_point_key(value: str) -> bytes:
+    return value.encode("utf-8")
+
+
+def modes_from_counts(counts: list[tuple[str, str, int]], features: list[str]) -> dict[str, str | None]:
+    """Most frequent value per feature; ties go to the smallest in code point order."""
+    best: dict[str, tuple[int, bytes, str]] = {}
+    for feature, value, n in counts:
+        key = (-n, _code_point_key(value), value)
+        if feature not in best or key < best[feature]:
+            best[feature] = key
+    return {f: (best[f][2] if f in best else None) for f in features}
+
+
 def categorical_modes(train: DataFrame, features: list[str] = CATEGORICAL_FEATURES) -> dict[str, str | None]:
     """Most frequent non-NULL training value of each feature; ties go to the
     smallest value in code point order; None when a feature has no value."""
-    counts = _long_categories(train, features).where(F.col("value").isNotNull()).groupBy("feature", "value").count()
-    best = counts.groupBy("feature").agg(F.min_by("value", F.struct(-F.col("count"), F.col("value"))).alias("mode"))
-    found = {r["feature"]: r["mode"] for r in best.collect()}
-    return {f: found.get(f) for f in features}
+    return modes_from_counts(category_counts(train, features), features)
+
+
+def vocabulary_from_counts(counts: list[tuple[str, str, int]], modes: dict[str, str | None]) -> dict[str, list[str]]:
+    """Distinct values of each kept feature after mode filling, in code point
+    order. The mode is itself a seen value, so filling adds no new value."""
+    out: dict[str, list[str]] = {f: [] for f, m in modes.items() if m is not None}
+    for feature, value, _ in counts:
+        if feature in out:
+            out[feature].append(value)
+    return {f: sorted(v, key=_code_point_key) for f, v in out.items()}
 
 
 def category_values(train: DataFrame, modes: dict[str, str | None]) -> dict[str, list[str]]:
     """Distinct training values of each kept feature after mode filling, sorted."""
     kept = [f for f, m in modes.items() if m is not None]
-    if not kept:
-        return {}
-    filled = train.select(*[F.coalesce(F.col(f), F.lit(modes[f])).alias(f) for f in kept])
-    distinct = _long_categories(filled, kept).distinct()
-    rows = distinct.limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} category values; too many for a parameter table")
-    out: dict[str, list[str]] = {f: [] for f in kept}
-    for r in rows:
-        out[r["feature"]].append(r["value"])
-    return {f: sorted(v, key=lambda s: s.encode("utf-8")) for f, v in out.items()}
+    return vocabulary_from_counts(category_counts(train, kept), modes) if kept else {}
 
 
 def fit_preprocessor(train: DataFrame) -> Preprocessor:
     """All training statistics of the design."""
     medians = numeric_medians(train)
     stats = standardize_stats(train, medians)
-    modes = categorical_modes(train)
-    vocab = category_values(train, modes)
+    counts = category_counts(train)
+    modes = modes_from_counts(counts, CATEGORICAL_FEATURES)
+    vocab = vocabulary_from_counts(counts, modes)
     numeric = tuple((f, medians[f], stats[f][0], stats[f][1]) for f in NUMERIC_FEATURES if medians[f] is not None)
     categorical = tuple((f, modes[f]) for f in CATEGORICAL_FEATURES if modes[f] is not None)
     vocabulary = tuple((f, tuple(vocab[f])) for f, _ in categorical)

@@ -30,9 +30,20 @@ def conform_transactions(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster's parallelism.
+
+    A file with a single row group is read by one task, and everything before
+    the first shuffle then runs on one core. Large inputs have many splits
+    already and are returned unchanged.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df
+
+
 def read_transactions(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet payment log and conform it to the typed layout."""
-    return conform_transactions(spark.read.parquet(path))
+    return conform_transactions(spread(spark.read.parquet(path)))
 
 
 def write_transactions(df: DataFrame, path: str, mode: str = "overwrite") -> None:

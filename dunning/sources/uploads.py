@@ -21,6 +21,7 @@ from dunning.functions.parsing import (
     parse_whole,
 )
 from dunning.schema import FEATURE_SCHEMA, LABEL
+from dunning.sources.transactions import spread
 
 
 def _typed(name: str, data_type: T.DataType, text: Column) -> Column:
@@ -63,7 +64,7 @@ def type_uploaded_features(text: DataFrame) -> DataFrame:
 
 def read_uploaded_features(spark: SparkSession, path: str) -> DataFrame:
     """Read an uploaded feature file stored as Parquet text columns."""
-    return type_uploaded_features(spark.read.parquet(path))
+    return type_uploaded_features(spread(spark.read.parquet(path)))
 
 
 def read_features_csv(spark: SparkSession, path: str) -> DataFrame:

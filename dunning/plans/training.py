@@ -7,6 +7,7 @@ the test rows (on or after) are used for evaluation.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -126,16 +127,23 @@ def train_model(
     rows = inputs.features(spark, data_dir)
     train = inputs.training_rows(rows, cutoff).persist(StorageLevel.MEMORY_AND_DISK)
     test = inputs.test_rows(rows, cutoff).persist(StorageLevel.MEMORY_AND_DISK)
-    full_fit = fit_logistic(train)
+    # The full fit and the fold assignment do not depend on each other.
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        full_job = pool.submit(fit_logistic, train)
+        folds_job = pool.submit(lambda: P.stratified_folds(train, 3).persist(StorageLevel.MEMORY_AND_DISK))
+        full_fit, folded = full_job.result(), folds_job.result()
     base = RecoveryModel((full_fit.member(0),))
-    folded = P.stratified_folds(train, 3).persist(StorageLevel.MEMORY_AND_DISK)
     calibrated = fit_calibrated(folded, warm=full_fit)
-    metrics = []
-    for stage, model in (("uncalibrated", base), ("calibrated", calibrated)):
+
+    def evaluate(stage: str, model: RecoveryModel) -> list[tuple[str, str, float]]:
         scored = test.select(F.col(LABEL), probability(model).alias("p_recover_30d"))
         ap = M.average_precision(scored).first()["average_precision"]
         brier = M.brier_score(scored).first()["brier_score"]
-        metrics += [(stage, "average_precision", ap), (stage, "brier_score", brier)]
+        return [(stage, "average_precision", ap), (stage, "brier_score", brier)]
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        results = pool.map(lambda item: evaluate(*item), (("uncalibrated", base), ("calibrated", calibrated)))
+        metrics = [row for rows in results for row in rows]
     save_model(spark, calibrated, model_dir or scratch_path(spark, "model"))
     return calibrated, spark.createDataFrame(metrics, "stage string, metric string, value double")
 

@@ -210,6 +210,134 @@ SELECT band, count(*) AS rows, avg(p) AS mean_p, avg(label_recovered_30d) AS lab
   FROM predicted) GROUP BY band
 """
 
+_FEATURE_COLUMNS = [
+    "order_id", "customer_id", "provider", "payment_method", "currency", "amount", "amount_bucket", "country",
+    "device", "transaction_type", "result_status", "reason_code", "invoice_date", "payment_date",
+    "chargeback_flag", "retries", "days_since_invoice", "days_since_last_event", "prev_success_cnt",
+    "prev_total_cnt", "customer_prior_success_rate", "label_recovered_30d",
+]
+_HISTORY = ["prev_success_cnt", "prev_total_cnt", "customer_prior_success_rate"]
+
+# The source view's join: every invoice paired with each same-day history of its customer.
+JOINED_FEATURE_TABLE_SQL = f"""
+WITH ft AS ({FEATURE_TABLE_SQL})
+SELECT {", ".join(("h." + c) if c in _HISTORY else ("i." + c) for c in _FEATURE_COLUMNS)}
+FROM ft i LEFT JOIN (SELECT customer_id, invoice_date, {", ".join(_HISTORY)} FROM ft
+                     WHERE customer_id IS NOT NULL AND invoice_date IS NOT NULL) h
+  ON i.customer_id = h.customer_id AND i.invoice_date = h.invoice_date
+"""
+
+ROWS_TO_SCORE_SQL = f"""
+WITH ft AS ({FEATURE_TABLE_SQL})
+SELECT * FROM ft WHERE payment_date IS NULL OR NOT EXISTS (SELECT 1 FROM ft WHERE payment_date IS NULL)
+"""
+
+TEMPORAL_SPLIT_SQL = f"""
+SELECT *, CASE WHEN invoice_date < DATE '2025-01-01' THEN 'train' ELSE 'test' END AS split
+FROM ({FEATURE_TABLE_SQL}) WHERE invoice_date IS NOT NULL
+"""
+
+MEMBER_PREDICTIONS_SQL = f"""
+WITH ft AS ({FEATURE_TABLE_SQL}),
+z AS (SELECT ft.order_id, ft.customer_id, ft.invoice_date, m.member_id, m.platt_a, m.platt_b, m.intercept
+        + m.w_success * CASE WHEN ft.result_status = 'success' THEN 1 ELSE 0 END
+        + m.w_retries * coalesce(ft.retries, m.fill_retries)
+        + m.w_prior_rate * coalesce(ft.customer_prior_success_rate, m.fill_prior_rate)
+        + m.w_amount * coalesce(CAST(ft.amount AS DOUBLE), m.fill_amount) AS margin
+      FROM ft, model_members m)
+SELECT order_id, customer_id, invoice_date, member_id, margin, 1 / (1 + exp(-margin)) AS p_uncalibrated,
+       1 / (1 + exp(platt_a * margin + platt_b)) AS p_calibrated
+FROM z
+"""
+
+CAPACITY_CURVE_SQL = f"""
+{_RANKED},
+n AS (SELECT count(*) AS n FROM ranked),
+ks AS (SELECT CAST(k AS INTEGER) AS k FROM range(50, 2001, 50) t(k))
+SELECT ks.k, least(ks.k, n.n) AS flagged_rows,
+       coalesce((SELECT sum(amt) FROM ranked WHERE rnk <= ks.k), 0) AS flagged_amount,
+       coalesce((SELECT sum(ev) FROM ranked WHERE rnk <= ks.k), 0) AS flagged_ev,
+       (SELECT avg(p) FROM ranked WHERE rnk <= ks.k) AS mean_probability
+FROM ks, n
+"""
+
+OUTREACH_WORKLIST_SQL = f"""
+{_RANKED},
+report AS (SELECT order_id, customer_id, provider, payment_method, currency, country, device, amt AS amount,
+                  retries, round_even(p * 10000, 0) / 10000 AS p_recover_30d,
+                  round_even(ev * 100, 0) / 100 AS ev_recovered, 1 AS priority_flag, rnk
+           FROM ranked WHERE rnk <= 500)
+SELECT * EXCLUDE (rnk), row_number() OVER (ORDER BY ev_recovered DESC, rnk) AS position FROM report
+"""
+
+PREVIEW_ROWS_SQL = f"""
+SELECT *, CAST(row_number() OVER (ORDER BY {", ".join(c + " ASC NULLS LAST" for c in _FEATURE_COLUMNS)}) AS INTEGER)
+       AS position
+FROM ({FEATURE_TABLE_SQL})
+ORDER BY position LIMIT 10
+"""
+
+NULL_FRACTIONS_SQL = f"""
+WITH ft AS ({FEATURE_TABLE_SQL}),
+long AS ({" UNION ALL ".join(f"SELECT '{c}' AS column_name, avg(CASE WHEN {c} IS NULL THEN 1.0 ELSE 0.0 END) AS null_fraction FROM ft" for c in _FEATURE_COLUMNS)})
+SELECT column_name, null_fraction, CAST(row_number() OVER (ORDER BY null_fraction DESC, column_name) AS INTEGER) AS position
+FROM long ORDER BY position LIMIT 10
+"""
+
+_FEATURE_TYPES = [
+    "string", "string", "string", "string", "string", "decimal(14,2)", "string", "string", "string", "string",
+    "string", "string", "date", "date", "boolean", "int", "int", "int", "double", "double", "double", "int",
+]
+
+TABLE_PROFILE_SQL = f"""
+SELECT t.column_name, t.data_type, t.ordinal, (SELECT count(*) FROM ({FEATURE_TABLE_SQL})) AS n_rows, 22 AS n_columns
+FROM (VALUES {", ".join(f"('{c}', '{t}', {i + 1})" for i, (c, t) in enumerate(zip(_FEATURE_COLUMNS, _FEATURE_TYPES)))})
+     t(column_name, data_type, ordinal)
+"""
+
+_NUMERIC = ["amount", "retries", "days_since_invoice", "days_since_last_event", "prev_success_cnt", "prev_total_cnt",
+            "customer_prior_success_rate", "label_recovered_30d"]
+
+LABEL_CORRELATIONS_SQL = f"""
+WITH r AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS feature, corr(CAST(label_recovered_30d AS DOUBLE), CAST({c} AS DOUBLE)) AS c FROM {_TRAIN}"
+    for c in _NUMERIC)}),
+clean AS (SELECT feature, CASE WHEN isnan(c) THEN NULL ELSE c END AS correlation FROM r)
+SELECT feature, correlation, CAST(row_number() OVER (ORDER BY correlation ASC NULLS LAST, feature) AS INTEGER) AS position
+FROM clean
+"""
+
+MODEL_MEMBERS_SQL = "SELECT * FROM model_members"
+
+# Upload cells typed as the reader does: text kept, numbers and dates parsed after trimming.
+_DEC = "TRY_CAST(trim({c}) AS DECIMAL(38,18))"
+_WHOLE = "CASE WHEN " + _DEC + " = floor(" + _DEC + ") THEN TRY_CAST(" + _DEC + " AS INTEGER) END"
+
+
+def _upload_cell(c: str, t: str) -> str:
+    cell = f"NULLIF({c}, '')"
+    if c == "label_recovered_30d":
+        whole = _WHOLE.format(c=cell)
+        return f"CASE WHEN {whole} IN (0, 1) THEN {whole} END AS {c}"
+    if t == "string":
+        return f"{cell} AS {c}"
+    if t == "decimal(14,2)":
+        return f"TRY_CAST(round({_DEC.format(c=cell)}, 2) AS DECIMAL(14,2)) AS {c}"
+    if t == "int":
+        return f"{_WHOLE.format(c=cell)} AS {c}"
+    if t == "double":
+        return f"CAST({_DEC.format(c=cell)} AS DOUBLE) AS {c}"
+    if t == "date":
+        return (f"CASE WHEN regexp_full_match(trim({cell}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"THEN TRY_CAST(trim({cell}) AS DATE) END AS {c}")
+    return (f"CASE WHEN lower(trim({cell})) IN ('true', 't') THEN true "
+            f"WHEN lower(trim({cell})) IN ('false', 'f') THEN false END AS {c}")
+
+
+UPLOADED_FEATURES_SQL = (
+    "SELECT " + ", ".join(_upload_cell(c, t) for c, t in zip(_FEATURE_COLUMNS, _FEATURE_TYPES)) + " FROM uploaded_invoices"
+)
+
 # Query name -> statement.
 ORACLE_SQL = {
     "conform_raw_transactions": TRANSACTIONS_SQL,
@@ -235,4 +363,22 @@ ORACLE_SQL = {
     "brier_score": BRIER_SCORE_SQL,
     "average_precision": AVERAGE_PRECISION_SQL,
     "calibration_bins": CALIBRATION_BINS_SQL,
+    "build_feature_table_joined": JOINED_FEATURE_TABLE_SQL,
+    "rows_to_score": ROWS_TO_SCORE_SQL,
+    "temporal_split": TEMPORAL_SPLIT_SQL,
+    "member_predictions": MEMBER_PREDICTIONS_SQL,
+    "capacity_curve": CAPACITY_CURVE_SQL,
+    "outreach_worklist": OUTREACH_WORKLIST_SQL,
+    "preview_rows": PREVIEW_ROWS_SQL,
+    "null_fractions": NULL_FRACTIONS_SQL,
+    "table_profile": TABLE_PROFILE_SQL,
+    "label_correlations": LABEL_CORRELATIONS_SQL,
+    "save_model_tables": MODEL_MEMBERS_SQL,
+    "read_uploaded_features": UPLOADED_FEATURES_SQL,
+    # Jobs that maintain a table incrementally end equal to the batch statement.
+    "merge_new_transactions": FEATURE_TABLE_SQL,
+    "stream_conform_transactions": TRANSACTIONS_SQL,
+    "stream_feature_table": FEATURE_TABLE_SQL,
+    "stream_recovery_by_month": MONTHLY_RECOVERY_SQL,
+    "stream_unpaid_scores": SCORED_REPORT_SQL,
 }

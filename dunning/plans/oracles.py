@@ -40,9 +40,10 @@ SELECT date_trunc('month', invoice_date)::DATE AS month, count(*) AS invoices,
 FROM ({STAGING_SQL}) WHERE invoice_date IS NOT NULL GROUP BY 1
 """
 
-# Probability of the delivered model for every feature row.
-_SCORED_ROWS = f"""
-ft AS (SELECT *, row_number() OVER () AS _rid FROM ({FEATURE_TABLE_SQL})),
+# Probability of the delivered model for every row of a feature statement.
+def _scored_rows(source: str) -> str:
+    return f"""
+ft AS (SELECT *, row_number() OVER () AS _rid FROM ({source})),
 per_member AS (
     SELECT ft._rid, 1 / (1 + exp(m.platt_a * (m.intercept
         + m.w_success * CASE WHEN ft.result_status = 'success' THEN 1 ELSE 0 END
@@ -54,14 +55,18 @@ per_member AS (
 predicted AS (SELECT ft.*, avg(p) AS p FROM ft JOIN per_member USING (_rid) GROUP BY ALL)
 """
 
+
+_SCORED_ROWS = _scored_rows(FEATURE_TABLE_SQL)
+
 PREDICTED_PROBABILITY_SQL = f"""
 WITH {_SCORED_ROWS}
 SELECT order_id, customer_id, invoice_date, p AS p_recover_30d FROM predicted
 """
 
 # Unpaid rows (all rows when none is unpaid), valued and ranked.
-_RANKED = f"""
-WITH {_SCORED_ROWS},
+def _ranked(source: str) -> str:
+    return f"""
+WITH {_scored_rows(source)},
 chosen AS (SELECT * FROM predicted
            WHERE payment_date IS NULL OR NOT EXISTS (SELECT 1 FROM predicted WHERE payment_date IS NULL)),
 valued AS (SELECT *, coalesce(CAST(amount AS DOUBLE), 0) AS amt, coalesce(CAST(amount AS DOUBLE), 0) * p AS ev FROM chosen),
@@ -70,6 +75,9 @@ ranked AS (SELECT *, row_number() OVER (ORDER BY ev DESC, order_id ASC NULLS LAS
            device ASC NULLS LAST, retries ASC NULLS LAST, p ASC NULLS LAST) AS rnk FROM valued)
 """
 
+
+_RANKED = _ranked(FEATURE_TABLE_SQL)
+
 RANK_BY_VALUE_SQL = f"""
 {_RANKED}
 SELECT order_id, customer_id, amt AS amount, p AS p_recover_30d, ev AS ev_recovered, rnk AS rank FROM ranked
@@ -185,7 +193,7 @@ LABEL_RATE_BY_CATEGORY_SQL = (
 )
 
 _TEST_SCORED = f"""
-WITH {_SCORED_ROWS.replace(f"({FEATURE_TABLE_SQL})", f"{_TEST}")}
+WITH {_scored_rows(f"SELECT * FROM {_TEST}")}
 """
 
 BRIER_SCORE_SQL = f"""
@@ -338,6 +346,61 @@ UPLOADED_FEATURES_SQL = (
     "SELECT " + ", ".join(_upload_cell(c, t) for c, t in zip(_FEATURE_COLUMNS, _FEATURE_TYPES)) + " FROM uploaded_invoices"
 )
 
+_UPLOAD_RANKED = _ranked(UPLOADED_FEATURES_SQL)
+
+SCORED_UPLOAD_SQL = f"""
+{_UPLOAD_RANKED}
+SELECT order_id, customer_id, provider, payment_method, currency, country, device, amt AS amount, retries,
+       round_even(p * 10000, 0) / 10000 AS p_recover_30d, round_even(ev * 100, 0) / 100 AS ev_recovered,
+       CASE WHEN rnk <= 500 THEN 1 ELSE 0 END AS priority_flag, label_recovered_30d, rnk AS rank
+FROM ranked
+"""
+
+UPLOAD_KPIS_SQL = OUTREACH_KPIS_SQL.replace(_RANKED, _UPLOAD_RANKED)
+
+UPLOAD_WORKLIST_SQL = OUTREACH_WORKLIST_SQL.replace(_RANKED, _UPLOAD_RANKED)
+
+BACKTEST_SQL = f"""
+{_TEST_SCORED},
+valued AS (SELECT *, coalesce(CAST(amount AS DOUBLE), 0) * p AS ev FROM predicted),
+ranked AS (SELECT *, row_number() OVER (ORDER BY ev DESC, order_id ASC NULLS LAST) AS rnk FROM valued),
+per_score AS (SELECT p, count(*) AS n, sum(label_recovered_30d) AS pos FROM predicted GROUP BY p),
+cum AS (SELECT *, sum(n) OVER (ORDER BY p DESC) AS cn, sum(pos) OVER (ORDER BY p DESC) AS cp FROM per_score),
+ap AS (SELECT CASE WHEN sum(pos) > 0 THEN sum(pos * cp / cn) / sum(pos) END AS average_precision FROM cum)
+SELECT count(*) AS scored_rows, count(*) FILTER (WHERE rnk <= 500) AS flagged_rows,
+       avg(label_recovered_30d) AS base_rate, avg(label_recovered_30d) FILTER (WHERE rnk <= 500) AS top_rate,
+       CASE WHEN avg(label_recovered_30d) <> 0
+            THEN (avg(label_recovered_30d) FILTER (WHERE rnk <= 500)) / avg(label_recovered_30d) END AS lift,
+       (SELECT average_precision FROM ap) AS average_precision,
+       avg((p - label_recovered_30d) * (p - label_recovered_30d)) AS brier_score
+FROM ranked
+"""
+
+STANDARDIZE_STATS_SQL = f"""
+WITH t AS {_TRAIN},
+med AS (SELECT quantile_cont(CAST(amount AS DOUBLE), 0.5) AS amount, quantile_cont(CAST(retries AS DOUBLE), 0.5) AS retries,
+               quantile_cont(CAST(days_since_invoice AS DOUBLE), 0.5) AS days_since_invoice,
+               quantile_cont(CAST(days_since_last_event AS DOUBLE), 0.5) AS days_since_last_event,
+               quantile_cont(prev_success_cnt, 0.5) AS prev_success_cnt, quantile_cont(prev_total_cnt, 0.5) AS prev_total_cnt,
+               quantile_cont(customer_prior_success_rate, 0.5) AS customer_prior_success_rate FROM t),
+filled AS (SELECT {", ".join(f"coalesce(CAST(t.{c} AS DOUBLE), med.{c}) AS {c}" for c in _NUMERIC[:-1])} FROM t, med),
+stats AS ({" UNION ALL ".join(
+    f"SELECT '{c}' AS feature, avg({c}) AS mean, stddev_pop({c}) AS sd, (SELECT {c} FROM med) AS median FROM filled"
+    for c in _NUMERIC[:-1])})
+SELECT feature, mean, CASE WHEN sd = 0 OR sd IS NULL THEN 1.0 ELSE sd END AS scale FROM stats WHERE median IS NOT NULL
+"""
+
+CATEGORY_VOCABULARY_SQL = f"""
+WITH t AS {_TRAIN},
+num AS (SELECT * FROM (VALUES {", ".join(f"('{c}', {i})" for i, c in enumerate(_NUMERIC[:-1]))}) v(feature, k)
+        WHERE (SELECT count(*) FROM t WHERE CASE feature {" ".join(f"WHEN '{c}' THEN {c} IS NOT NULL" for c in _NUMERIC[:-1])} END) > 0),
+cat AS (SELECT DISTINCT feature, value, k FROM ({" UNION ALL ".join(
+    f"SELECT '{c}' AS feature, {c} AS value, {i} AS k FROM t WHERE {c} IS NOT NULL" for i, c in enumerate(_CATEGORICAL))})),
+ordered AS (SELECT feature, NULL AS value, 0 AS grp, k, NULL::BLOB AS vkey FROM num
+            UNION ALL SELECT feature, value, 1, k, encode(value) FROM cat)
+SELECT feature, value, CAST(row_number() OVER (ORDER BY grp, k, vkey) AS INTEGER) AS position FROM ordered
+"""
+
 # Query name -> statement.
 ORACLE_SQL = {
     "conform_raw_transactions": TRANSACTIONS_SQL,
@@ -375,6 +438,12 @@ ORACLE_SQL = {
     "label_correlations": LABEL_CORRELATIONS_SQL,
     "save_model_tables": MODEL_MEMBERS_SQL,
     "read_uploaded_features": UPLOADED_FEATURES_SQL,
+    "score_uploaded_invoices": SCORED_UPLOAD_SQL,
+    "uploaded_kpis": UPLOAD_KPIS_SQL,
+    "uploaded_worklist": UPLOAD_WORKLIST_SQL,
+    "backtest_top_k": BACKTEST_SQL,
+    "standardize_stats": STANDARDIZE_STATS_SQL,
+    "category_vocabulary": CATEGORY_VOCABULARY_SQL,
     # Jobs that maintain a table incrementally end equal to the batch statement.
     "merge_new_transactions": FEATURE_TABLE_SQL,
     "stream_conform_transactions": TRANSACTIONS_SQL,

@@ -70,14 +70,16 @@ def with_customer_history(staged: DataFrame, carried: DataFrame | None = None) -
     This is how an incremental merge extends a stored table.
     """
     keyed = F.col("customer_id").isNotNull() & F.col("invoice_date").isNotNull()
-    dated = staged.where(keyed)
-    undated = staged.where(~keyed).select(
-        "*", *[F.lit(None).cast("double").alias(c) for c in ("prev_total_cnt", "prev_success_cnt")]
-    )
     measures = {
         "prev_total_cnt": F.lit(1),
         "prev_success_cnt": F.coalesce((F.col("result_status") == SUCCESS_STATUS).cast("int"), F.lit(0)),
     }
+    # Every row goes through one sorted scan. Rows without a customer form a
+    # segment of their own (split across partitions like any other) and rows
+    # without a date sort last in theirs, so neither changes a dated row's
+    # counts; their own history is set to NULL afterwards.
+    segment_key = F.coalesce(F.col("customer_id"), F.lit(""))
+    no_customer = F.col("customer_id").isNull().alias("_no_customer")
     if carried is not None:
         # One synthetic row per customer, ordered before all of its real rows,
         # carries the earlier counts into the running sums.
@@ -89,24 +91,23 @@ def with_customer_history(staged: DataFrame, carried: DataFrame | None = None) -
             F.col("prev_success_cnt").alias("_w_success"),
             F.lit(True).alias(marker),
         ).select(*staged.columns, "_w_total", "_w_success", marker)
-        real = dated.select("*", F.lit(1).alias("_w_total"), measures["prev_success_cnt"].alias("_w_success"), F.lit(False).alias(marker))
-        both = real.unionByName(seed)
+        real = staged.select("*", F.lit(1).alias("_w_total"), measures["prev_success_cnt"].alias("_w_success"), F.lit(False).alias(marker))
+        both = real.unionByName(seed).select("*", segment_key.alias("_segment"), no_customer)
         order = [F.col(marker).desc()] + history_order()
         counted = running_totals(
             both,
             order,
             {"prev_total_cnt": F.col("_w_total"), "prev_success_cnt": F.col("_w_success")},
-            segment=["customer_id"],
-        ).where(~F.col(marker)).drop("_w_total", "_w_success", marker)
+            segment=["_no_customer", "_segment"],
+        ).where(~F.col(marker))
     else:
-        counted = running_totals(dated, history_order(), measures, segment=["customer_id"])
+        both = staged.select("*", segment_key.alias("_segment"), no_customer)
+        counted = running_totals(both, history_order(), measures, segment=["_no_customer", "_segment"])
     counted = counted.select(
         *staged.columns,
-        F.col("prev_total_cnt").cast("double").alias("prev_total_cnt"),
-        F.col("prev_success_cnt").cast("double").alias("prev_success_cnt"),
+        *[F.when(keyed, F.col(c).cast("double")).alias(c) for c in ("prev_total_cnt", "prev_success_cnt")],
     )
-    both_parts = counted.unionByName(undated)
-    return both_parts.withColumn(
+    return counted.withColumn(
         "customer_prior_success_rate", prior_success_rate("prev_success_cnt", "prev_total_cnt")
     )
 

@@ -127,3 +127,81 @@ def test_training_beats_base_rate_and_calibrates(spark, small_dir):
     assert metrics[("calibrated", "average_precision")] > test.label_recovered_30d.mean()
     assert 0 < metrics[("calibrated", "brier_score")] < 0.25
     assert set(metrics) == {(s, m) for s in ("uncalibrated", "calibrated") for m in ("average_precision", "brier_score")}
+
+
+def _training_sorted(train: pd.DataFrame) -> pd.DataFrame:
+    from dunning.schema import FEATURE_COLUMNS
+
+    return train.sort_values(FEATURE_COLUMNS, na_position="last", kind="mergesort").reset_index(drop=True)
+
+
+def test_calibrated_members_match_independent_fits(spark, small_dir):
+    folds = training.stratified_folds(spark, small_dir).orderBy("row_number").toPandas()
+    rows = _frame(spark, small_dir).toPandas()
+    train = _training_sorted(rows[rows.invoice_date < pd.Timestamp("2025-01-01").date()])
+    assert list(train.order_id.fillna("~")) == list(folds.order_id.fillna("~"))
+    terms = training.fit_calibrated_model(spark, small_dir).toPandas()
+    for f in range(3):
+        fit_rows = train[folds.fold.to_numpy() != f].reset_index(drop=True)
+        held = train[folds.fold.to_numpy() == f].reset_index(drop=True)
+        x, names = _numpy_design(fit_rows)
+        y = fit_rows.label_recovered_30d.to_numpy(float)
+        n, pos = len(y), y.sum()
+        w = np.where(y == 1, n / (2 * pos), n / (2 * (n - pos)))
+        b = _newton(x, y, w, 1.0)
+        mine = terms[terms.member_id == f]
+        got = {(r.term, r.value if isinstance(r.value, str) else None): r.estimate for r in mine.itertuples()}
+        assert got[("intercept", None)] == pytest.approx(b[-1], rel=1e-3, abs=1e-4)
+        for (feat, v), coef in zip(names, b[:-1]):
+            assert got[(feat, v)] == pytest.approx(coef, rel=1e-3, abs=1e-4)
+        # Platt scaling of this member's margins on its held-out fold.
+        xh, hnames = _numpy_design_with(fit_rows, held)
+        z = np.c_[xh, np.ones(len(xh))] @ b
+        yh = held.label_recovered_30d.to_numpy(float)
+        t = np.where(yh == 1, (yh.sum() + 1) / (yh.sum() + 2), 1 / ((1 - yh).sum() + 2))
+        s = _newton(z[:, None], t, np.ones(len(t)), 0.0)
+        assert got[("platt_a", None)] == pytest.approx(-s[0], rel=1e-4)
+        assert got[("platt_b", None)] == pytest.approx(-s[1], rel=1e-4, abs=1e-6)
+
+
+def _numpy_design_with(train: pd.DataFrame, other: pd.DataFrame):
+    """The design of ``other`` with statistics of ``train``."""
+    cols, names = [], []
+    for f in NUMERIC_FEATURES:
+        x = train[f].astype(float)
+        if x.notna().sum() == 0:
+            continue
+        med = float(np.median(x.dropna()))
+        xf = x.fillna(med)
+        sd = xf.std(ddof=0)
+        cols.append(((other[f].astype(float).fillna(med) - xf.mean()) / (sd if sd else 1.0)).to_numpy())
+        names.append((f, None))
+    for f in CATEGORICAL_FEATURES:
+        x = train[f]
+        if x.notna().sum() == 0:
+            continue
+        counts = x.value_counts()
+        mode = sorted(counts[counts == counts.max()].index, key=lambda s: s.encode())[0]
+        values = sorted(x.fillna(mode).unique(), key=lambda s: s.encode())
+        o = other[f].fillna(mode)
+        for v in values:
+            cols.append((o == v).astype(float).to_numpy())
+            names.append((f, v))
+    return np.column_stack(cols), names
+
+
+def test_design_matrix_matches_independent_pipeline(spark, small_dir):
+    rows = _frame(spark, small_dir).toPandas()
+    cutoff = pd.Timestamp("2025-01-01").date()
+    train = _training_sorted(rows[rows.invoice_date < cutoff])
+    test = _training_sorted(rows[rows.invoice_date >= cutoff])
+    expected = []
+    for split, part in (("train", train), ("test", test)):
+        x, _ = _numpy_design_with(train, part)
+        n_numeric = sum(1 for f in NUMERIC_FEATURES if train[f].notna().any())
+        for i in range(len(part)):
+            for j in range(x.shape[1]):
+                if j < n_numeric or x[i, j] != 0:
+                    expected.append((split, i + 1, j + 1, round(float(x[i, j]), 9)))
+    got = [(r.split, r.row_number, r.position, round(r.value, 9)) for r in training.design_matrix(spark, small_dir).collect()]
+    assert sorted(got) == sorted(expected)

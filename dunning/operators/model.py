@@ -143,6 +143,13 @@ def require_features(df: DataFrame, model: RecoveryModel) -> None:
         raise ValueError(f"Missing expected feature columns: {missing}")
 
 
+def select_features(df: DataFrame, model: RecoveryModel) -> DataFrame:
+    """The model's feature columns in training order; extra columns are
+    dropped, and a missing one stops with an error naming all that are missing."""
+    require_features(df, model)
+    return df.select(*model.features)
+
+
 def feature_check(df: DataFrame, model: RecoveryModel) -> list[tuple[str, int, bool]]:
     """(feature, position, present) for every model feature in training order."""
     present = set(df.columns)

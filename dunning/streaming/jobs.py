@@ -6,8 +6,11 @@ replay: the file sink (exactly-once by its own log), or ``foreachBatch``
 writes that replace whole folders keyed by the micro-batch, so a batch
 retried after a failure overwrites rather than doubles.
 
-The registered jobs run with ``availableNow`` - everything that has arrived
-is processed and the query stops - and return the resulting table.
+The maintenance functions take a ``trigger`` (keyword arguments of
+``DataStreamWriter.trigger``); the default ``availableNow`` processes
+everything that has arrived and stops, which is how the registered jobs run
+and return the resulting table. With a processing-time trigger the query keeps
+running and is returned to the caller.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from dunning.operators.history import staging
 from dunning.operators.model import RecoveryModel
@@ -41,13 +44,26 @@ def transaction_stream(
     return conform_transactions(reader.parquet(folder))
 
 
-def ingest(stream: DataFrame, table: str, checkpoint: str) -> None:
+AVAILABLE_NOW = {"availableNow": True}
+
+
+def _run(writer, trigger: dict | None, path: str | None = None) -> StreamingQuery:
+    trigger = trigger or AVAILABLE_NOW
+    query = writer.trigger(**trigger).start(path) if path else writer.trigger(**trigger).start()
+    if trigger.get("availableNow") or trigger.get("once"):
+        query.awaitTermination()
+    return query
+
+
+def ingest(stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Append conformed rows to a Parquet table; restarts resume from the checkpoint."""
-    query = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint).trigger(availableNow=True).start(table)
-    query.awaitTermination()
+    writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
+    return _run(writer, trigger, table)
 
 
-def maintain_monthly_recovery(stream: DataFrame, table: str, checkpoint: str) -> None:
+def maintain_monthly_recovery(
+    stream: DataFrame, table: str, checkpoint: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Keep per-month recovery counts; each batch replaces the months it changed."""
     counts = monthly_recovery(staging(stream, view_name=None))
 
@@ -59,14 +75,8 @@ def maintain_monthly_recovery(stream: DataFrame, table: str, checkpoint: str) ->
             .parquet(table)
         )
 
-    query = (
-        counts.writeStream.outputMode("update")
-        .foreachBatch(write)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
+    writer = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
+    return _run(writer, trigger)
 
 
 def maintain_features(
@@ -75,7 +85,8 @@ def maintain_features(
     checkpoint: str,
     as_of: dt.datetime = EXTRACTED_AT,
     after_batch=None,
-) -> None:
+    trigger: dict | None = None,
+) -> StreamingQuery:
     """Merge each micro-batch into the feature store as its own load; late
     rows rewrite the affected months (see ``dunning.operators.store``)."""
 
@@ -85,8 +96,7 @@ def maintain_features(
         if after_batch is not None:
             after_batch(spark, batch_id)
 
-    query = stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+    return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
 
 
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 import duckdb
 import pytest
-from pyspark.sql import functions as F
 
-from dunning.operators.model import RecoveryModel, model_from_members, probability
+from dunning.operators.model import model_from_members, probability
 from dunning.operators import scoring as S
 
 

@@ -16,8 +16,10 @@ key to one task. Both break at scale. The operators here instead:
 
 from __future__ import annotations
 
+import atexit
 import uuid
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,16 +53,41 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+_WRITTEN: list[str] = []
+
+
+def _remove_written_tables() -> None:
+    """Delete the intermediate tables this process wrote, once it is done."""
+    sc = SparkContext._active_spark_context
+    if sc is None or not _WRITTEN:
+        return
+    try:
+        jvm = sc._jvm
+        conf = sc._jsc.hadoopConfiguration()
+        for path in _WRITTEN:
+            hpath = jvm.org.apache.hadoop.fs.Path(path)
+            hpath.getFileSystem(conf).delete(hpath, True)
+    except Exception:
+        return
+    _WRITTEN.clear()
+
+
+atexit.register(_remove_written_tables)
+
+
 def stable(df: DataFrame, name: str = "scan") -> DataFrame:
     """Write ``df`` as a Parquet table in the checkpoint folder and read it back.
 
     This cuts the lineage like a reliable checkpoint: the written rows, not a
     recomputation, are what later jobs see, even if executors are lost. A
     columnar table is cheaper to write and read than serialised row blocks.
+    The table is an intermediate result: persisted frames may read it for the
+    rest of the run, and it is deleted when the Python process exits.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.parquet(path)
+    _WRITTEN.append(path)
     return spark.read.parquet(path)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,17 +79,20 @@ def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     counts, correlations and a preview."""
     rows = inputs.features(spark, data_dir)
     train = inputs.training_rows(rows)
-    preview = R.preview(rows, 5)
-    parts = [
-        _long("overview", R.table_profile(rows), "column_name"),
-        _long("null_fractions", R.null_fractions(rows), "column_name"),
-        _long("split_summary", R.split_summary(rows), "split"),
-        _long("describe_amount", R.describe_numeric(train, "amount").withColumn("stat", F.lit("amount")), "stat"),
-        _long("amount_bucket_counts", R.value_counts(train, "amount_bucket"), "amount_bucket"),
-        _long("top_providers", R.value_counts(train, "provider", 10), "provider"),
-        _long("label_correlations", R.label_correlations(train), "feature"),
-        _long("preview", preview, "position"),
+    sections = [
+        ("overview", lambda: R.table_profile(rows), "column_name"),
+        ("null_fractions", lambda: R.null_fractions(rows), "column_name"),
+        ("split_summary", lambda: R.split_summary(rows), "split"),
+        ("describe_amount", lambda: R.describe_numeric(train, "amount").withColumn("stat", F.lit("amount")), "stat"),
+        ("amount_bucket_counts", lambda: R.value_counts(train, "amount_bucket"), "amount_bucket"),
+        ("top_providers", lambda: R.value_counts(train, "provider", 10), "provider"),
+        ("label_correlations", lambda: R.label_correlations(train), "feature"),
+        ("preview", lambda: R.preview(rows, 5), "position"),
     ]
+    # Sections are independent; those that compute while being built
+    # (counts, quantiles, correlations) run as concurrent jobs.
+    with ThreadPoolExecutor(max_workers=len(sections)) as pool:
+        parts = list(pool.map(lambda s: _long(s[0], s[1](), s[2]), sections))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -5,30 +5,22 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dunning.operators.history import staging
-from dunning.operators.scan import scratch_path
 from dunning.operators.store import merge_load, stored_features
-from dunning.plans import inputs
 from dunning.schema import EXTRACTED_AT
+from dunning.sources.transactions import conform_transactions
 
-FIRST_LOAD_BEFORE = dt.date(2025, 7, 1)
 
-
-def merge_new_transactions(
-    spark: SparkSession,
-    data_dir: str,
-    store: str | None = None,
-    split_at: dt.date = FIRST_LOAD_BEFORE,
-    as_of: dt.datetime = EXTRACTED_AT,
+def merge_new_load(
+    spark: SparkSession, store: str, raw_load: DataFrame, load_id: str, as_of: dt.datetime = EXTRACTED_AT
 ) -> DataFrame:
-    """Build the feature store from the invoices dated before ``split_at``,
-    then merge every other row (undated ones included) as a second load.
-    The merged table equals a full rebuild over the whole log."""
-    store = store or scratch_path(spark, "feature_store")
-    staged = staging(inputs.transactions(spark, data_dir), view_name=None)
-    early = F.col("invoice_date") < F.lit(split_at)
-    merge_load(spark, store, staged.where(early), "first", as_of)
-    merge_load(spark, store, staged.where(~early | F.col("invoice_date").isNull()), "second", as_of)
+    """Conform and stage one load of the payment log, merge it into the
+    feature store at ``store`` and return the store's feature table.
+
+    Loading the same ``load_id`` again, or rerunning after a stop part-way,
+    leaves the same table: the load and the months it affects are rewritten
+    as whole folders from the stored transactions.
+    """
+    merge_load(spark, store, staging(conform_transactions(raw_load), view_name=None), load_id, as_of)
     return stored_features(spark, store)

@@ -445,7 +445,6 @@ ORACLE_SQL = {
     "standardize_stats": STANDARDIZE_STATS_SQL,
     "category_vocabulary": CATEGORY_VOCABULARY_SQL,
     # Jobs that maintain a table incrementally end equal to the batch statement.
-    "merge_new_transactions": FEATURE_TABLE_SQL,
     "stream_conform_transactions": TRANSACTIONS_SQL,
     "stream_feature_table": FEATURE_TABLE_SQL,
     "stream_recovery_by_month": MONTHLY_RECOVERY_SQL,

@@ -32,6 +32,7 @@ from dunning.schema import (
 )
 
 STAGING_VIEW = "staging_transactions"
+FEATURE_VIEW = "feature_view"
 
 
 def staging(raw: DataFrame, view_name: str | None = STAGING_VIEW) -> DataFrame:
@@ -126,14 +127,21 @@ def _feature_columns(frame: DataFrame, as_of: dt.datetime) -> list[Column]:
     return cols
 
 
-def feature_table(staged: DataFrame, as_of: dt.datetime = EXTRACTED_AT) -> DataFrame:
+def feature_table(
+    staged: DataFrame, as_of: dt.datetime = EXTRACTED_AT, view_name: str | None = None
+) -> DataFrame:
     """The 22-column invoice feature table, one row per staged row.
 
     Timestamps and the stored label are dropped; ages are measured to
-    ``as_of`` (pinned, never the wall clock, so reruns agree).
+    ``as_of`` (pinned, never the wall clock, so reruns agree). With
+    ``view_name`` the table is also registered as a replaceable temporary
+    view for SQL users.
     """
     with_history = with_customer_history(staged)
-    return with_history.select(*_feature_columns(with_history, as_of))
+    table = with_history.select(*_feature_columns(with_history, as_of))
+    if view_name:
+        table.createOrReplaceTempView(view_name)
+    return table
 
 
 def feature_table_joined(staged: DataFrame, as_of: dt.datetime = EXTRACTED_AT) -> DataFrame:

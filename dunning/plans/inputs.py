@@ -14,7 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dunning.operators.history import feature_table, staging
+from dunning.operators.history import FEATURE_VIEW, feature_table, staging
 from dunning.operators.model import RecoveryModel, model_from_members
 from dunning.schema import EXTRACTED_AT, TRAIN_CUTOFF
 from dunning.sources.transactions import read_transactions
@@ -40,11 +40,12 @@ _FEATURES: dict[tuple, DataFrame] = {}
 def features(spark: SparkSession, data_dir: str, as_of: dt.datetime = EXTRACTED_AT) -> DataFrame:
     """The invoice feature table, built once per session and folder and
     persisted, because training, scoring and profiling all read it, often
-    more than once in one job."""
+    more than once in one job. It is also the temporary view ``feature_view``."""
     key = (id(spark.sparkContext), os.path.abspath(data_dir), as_of)
     if key not in _FEATURES:
         table = feature_table(staged_transactions(spark, data_dir), as_of)
         _FEATURES[key] = table.persist(StorageLevel.MEMORY_AND_DISK)
+    _FEATURES[key].createOrReplaceTempView(FEATURE_VIEW)
     return _FEATURES[key]
 
 

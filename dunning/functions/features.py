@@ -47,13 +47,35 @@ def prior_success_rate(successes: Column | str, total: Column | str) -> Column:
     return F.when(_col(total) > 0, _col(successes) / _col(total))
 
 
+def _time_of_day(ts: Column) -> Column:
+    """Seconds since midnight of a wall-clock timestamp, microseconds included."""
+    return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.date_part(F.lit("SECOND"), ts)
+
+
+def whole_days_between(start: Column | str, end: Column | str) -> Column:
+    """Whole 24-hour periods from ``start`` to ``end`` (timestamp_ntz), truncated
+    toward zero; negative when ``end`` is earlier.
+
+    Computed from calendar dates and wall-clock times only, so the result does
+    not depend on the session time zone or its daylight-saving changes.
+    """
+    a, b = _col(start), _col(end)
+    days = F.datediff(F.to_date(b), F.to_date(a))
+    ta, tb = _time_of_day(a), _time_of_day(b)
+    return (
+        F.when((days > 0) & (tb < ta), days - 1)
+        .when((days < 0) & (tb > ta), days + 1)
+        .otherwise(days)
+    )
+
+
 def days_since_invoice(auth_ts: Column | str, invoice_date: Column | str) -> Column:
     """Whole days from invoice-date midnight to authorisation, truncated, at least 0.
 
     Either input NULL gives 0.
     """
     midnight = _col(invoice_date).cast("timestamp_ntz")
-    days = F.timestamp_diff("DAY", midnight, F.coalesce(_col(auth_ts), midnight))
+    days = whole_days_between(midnight, F.coalesce(_col(auth_ts), midnight))
     return F.coalesce(F.greatest(F.lit(0), days), F.lit(0)).cast("int")
 
 
@@ -64,5 +86,5 @@ def days_since_last_event(
     authorisation) to ``as_of``, truncated toward zero; may be negative.
     999 when neither event is known."""
     last_event = F.coalesce(_col(capture_ts), _col(auth_ts))
-    days = F.timestamp_diff("DAY", last_event, F.lit(as_of).cast("timestamp_ntz"))
+    days = whole_days_between(last_event, F.lit(as_of).cast("timestamp_ntz"))
     return F.coalesce(days, F.lit(999)).cast("int")

@@ -75,3 +75,19 @@ def test_text_cell_parsers(spark):
     assert [r[0] for r in flags.select(parse_flag("c")).collect()] == [True, True, False, False, None, None]
     labels = spark.createDataFrame([("0",), ("1",), ("1.0",), ("2",), ("",)], "c string")
     assert [r[0] for r in labels.select(parse_binary_label("c")).collect()] == [0, 1, 1, None, None]
+
+
+def test_day_counts_ignore_the_session_time_zone(spark):
+    from dunning.functions.features import whole_days_between
+
+    # 2025-03-30 02:30 does not exist in Europe/Berlin (clocks jump at 02:00).
+    rows = [(TS(2025, 3, 29, 2, 30), TS(2025, 3, 30, 2, 30)), (TS(2025, 3, 30, 2, 30), TS(2025, 3, 29, 2, 30, 0, 1)),
+            (TS(2025, 1, 1, 0, 0, 0, 500000), TS(2025, 1, 2, 0, 0, 0, 200000))]
+    df = spark.createDataFrame(rows, "a timestamp_ntz, b timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("UTC", "Europe/Berlin", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            assert [r[0] for r in df.select(whole_days_between("a", "b")).collect()] == [1, 0, 0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

@@ -125,18 +125,17 @@ def stream_feature_table(spark: SparkSession, data_dir: str, out: str | None = N
     return stored_features(spark, f"{out}/store")
 
 
-def stream_unpaid_scores(
-    spark: SparkSession,
-    data_dir: str,
+def maintain_scores(
+    stream: DataFrame,
+    out: str,
+    model: RecoveryModel,
     k: int = CAPACITY_K,
-    out: str | None = None,
-    model: RecoveryModel | None = None,
-) -> DataFrame:
-    """Outreach scores kept current: after every batch the unpaid rows seen so
-    far are rescored and the top K re-flagged, and the report is published to
-    a folder named after the batch."""
-    out = out or scratch_path(spark, "stream_scores")
-    model = model or inputs.fixed_model(spark, data_dir)
+    trigger: dict | None = None,
+) -> list[str]:
+    """Keep outreach scores current: each batch is merged into the feature
+    store under ``out``, then the unpaid rows seen so far are rescored, the top
+    K re-flagged, and the report published to ``out/published/batch=<id>``.
+    Returns the folders published by this run, oldest first."""
     published: list[str] = []
 
     def publish(session: SparkSession, batch_id: int) -> None:
@@ -145,7 +144,22 @@ def stream_unpaid_scores(
         scored.select(*REPORT_COLUMNS, "export_position").write.mode("overwrite").parquet(path)
         published.append(path)
 
-    maintain_features(_log_stream(spark, data_dir), f"{out}/store", f"{out}/_checkpoint", after_batch=publish)
-    if not published:
-        publish(spark, -1)
-    return spark.read.parquet(published[-1])
+    maintain_features(stream, f"{out}/store", f"{out}/_checkpoint", after_batch=publish, trigger=trigger)
+    return published
+
+
+def stream_unpaid_scores(
+    spark: SparkSession,
+    data_dir: str,
+    k: int = CAPACITY_K,
+    out: str | None = None,
+    model: RecoveryModel | None = None,
+) -> DataFrame:
+    """Outreach scores kept current as the log arrives; returns the latest
+    published report (rescoring the store when no new batch arrived)."""
+    out = out or scratch_path(spark, "stream_scores")
+    model = model or inputs.fixed_model(spark, data_dir)
+    published = maintain_scores(_log_stream(spark, data_dir), out, model, k)
+    if published:
+        return spark.read.parquet(published[-1])
+    return score_and_flag(stored_features(spark, f"{out}/store"), model, k).select(*REPORT_COLUMNS, "export_position")

@@ -401,6 +401,50 @@ ordered AS (SELECT feature, NULL AS value, 0 AS grp, k, NULL::BLOB AS vkey FROM
 SELECT feature, value, CAST(row_number() OVER (ORDER BY grp, k, vkey) AS INTEGER) AS position FROM ordered
 """
 
+_TRAINING_ORDER = ", ".join(f"{c} ASC NULLS LAST" for c in _FEATURE_COLUMNS)
+
+# Three unshuffled folds per class: class sizes split n div 3 (+1 by the
+# offset rule), filled in consecutive runs in training order.
+STRATIFIED_FOLDS_SQL = f"""
+WITH numbered AS (SELECT *, row_number() OVER (ORDER BY {_TRAINING_ORDER}) AS rn FROM {_TRAIN}),
+classes AS (SELECT label_recovered_30d, count(*) AS n, min(rn) AS first FROM numbered GROUP BY 1),
+offsets AS (SELECT label_recovered_30d, n,
+                   coalesce(sum(n) OVER (ORDER BY first ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS o
+            FROM classes),
+sized AS (SELECT label_recovered_30d, n // 3 + CASE WHEN (((0 - o) % 3) + 3) % 3 < n % 3 THEN 1 ELSE 0 END AS s0,
+                 n // 3 + CASE WHEN (((1 - o) % 3) + 3) % 3 < n % 3 THEN 1 ELSE 0 END AS s1 FROM offsets),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY label_recovered_30d ORDER BY rn) - 1 AS r FROM numbered)
+SELECT rn AS row_number, order_id, label_recovered_30d,
+       CASE WHEN r < s0 THEN 0 WHEN r < s0 + s1 THEN 1 ELSE 2 END AS fold
+FROM ranked JOIN sized USING (label_recovered_30d)
+"""
+
+# Long-form design of train and test rows with training-only statistics.
+_NUMERIC_FEATURES = _NUMERIC[:-1]
+DESIGN_MATRIX_SQL = f"""
+WITH t AS {_TRAIN}, s AS {_TEST},
+med AS (SELECT {", ".join(f"quantile_cont(CAST({c} AS DOUBLE), 0.5) AS {c}" for c in _NUMERIC_FEATURES)} FROM t),
+std AS (SELECT {", ".join(f"avg(coalesce(CAST(t.{c} AS DOUBLE), med.{c})) AS m_{c}, stddev_pop(coalesce(CAST(t.{c} AS DOUBLE), med.{c})) AS s_{c}" for c in _NUMERIC_FEATURES)} FROM t, med),
+modes AS ({CATEGORICAL_MODES_SQL}),
+vocab AS ({CATEGORY_VOCABULARY_SQL}),
+numbered AS (SELECT *, 'train' AS split, row_number() OVER (ORDER BY {_TRAINING_ORDER}) AS rn FROM t
+             UNION ALL
+             SELECT *, 'test' AS split, row_number() OVER (ORDER BY {_TRAINING_ORDER}) AS rn FROM s),
+numeric_entries AS ({" UNION ALL ".join(
+    f"SELECT split, rn, (SELECT position FROM vocab WHERE feature = '{c}' AND value IS NULL) AS position, "
+    f"(coalesce(CAST(numbered.{c} AS DOUBLE), med.{c}) - std.m_{c}) / "
+    f"CASE WHEN std.s_{c} = 0 OR std.s_{c} IS NULL THEN 1.0 ELSE std.s_{c} END AS value "
+    f"FROM numbered, med, std WHERE med.{c} IS NOT NULL"
+    for c in _NUMERIC_FEATURES)}),
+categorical_entries AS ({" UNION ALL ".join(
+    f"SELECT n.split, n.rn, v.position, 1.0 AS value FROM numbered n "
+    f"JOIN vocab v ON v.feature = '{c}' AND v.value = coalesce(n.{c}, (SELECT mode FROM modes WHERE feature = '{c}'))"
+    for c in _CATEGORICAL)})
+SELECT split, rn AS row_number, position, value FROM numeric_entries
+UNION ALL
+SELECT split, rn AS row_number, position, value FROM categorical_entries
+"""
+
 # Query name -> statement.
 ORACLE_SQL = {
     "conform_raw_transactions": TRANSACTIONS_SQL,
@@ -444,6 +488,8 @@ ORACLE_SQL = {
     "backtest_top_k": BACKTEST_SQL,
     "standardize_stats": STANDARDIZE_STATS_SQL,
     "category_vocabulary": CATEGORY_VOCABULARY_SQL,
+    "stratified_folds": STRATIFIED_FOLDS_SQL,
+    "design_matrix": DESIGN_MATRIX_SQL,
     # Jobs that maintain a table incrementally end equal to the batch statement.
     "stream_conform_transactions": TRANSACTIONS_SQL,
     "stream_feature_table": FEATURE_TABLE_SQL,

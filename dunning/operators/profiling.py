@@ -136,6 +136,33 @@ def monthly_recovery(staged: DataFrame) -> DataFrame:
     )
 
 
+def customer_summary(staged: DataFrame) -> DataFrame:
+    """Per customer (exact id; rows without one are not an account): invoices,
+    30-day recoveries and their rate, gateway successes (exactly 'success'),
+    unpaid invoices and their amount, first and last invoice date. One
+    aggregation with map-side partial aggregation, so a customer holding a
+    large share of the log costs no more than any other."""
+    unpaid = F.col("payment_date").isNull()
+    return (
+        staged.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("invoices"),
+            F.count_if(F.col(LABEL)).cast("bigint").alias("recovered"),
+            F.count_if(F.col("result_status") == "success").cast("bigint").alias("successes"),
+            F.count_if(unpaid).cast("bigint").alias("unpaid"),
+            F.coalesce(F.sum(F.when(unpaid, F.col("amount"))), F.lit(0)).cast("double").alias("unpaid_amount"),
+            F.min("invoice_date").alias("first_invoice"),
+            F.max("invoice_date").alias("last_invoice"),
+        )
+        .withColumn("recovery_rate", F.col("recovered") / F.col("invoices"))
+        .select(
+            "customer_id", "invoices", "recovered", "recovery_rate", "successes", "unpaid", "unpaid_amount",
+            "first_invoice", "last_invoice",
+        )
+    )
+
+
 def approx_amount_quantiles(df: DataFrame, probs: list[float], col: str = "amount", accuracy: int = 10_000) -> DataFrame:
     """Sketch quantiles of a column: each estimate is a real value within
     n / accuracy ranks of the requested probability."""

@@ -445,6 +445,16 @@ UNION ALL
 SELECT split, rn AS row_number, position, value FROM categorical_entries
 """
 
+CUSTOMER_SUMMARY_SQL = f"""
+SELECT customer_id, count(*) AS invoices, count(*) FILTER (WHERE label_recovered_30d) AS recovered,
+       count(*) FILTER (WHERE label_recovered_30d) / count(*) AS recovery_rate,
+       count(*) FILTER (WHERE result_status = 'success') AS successes,
+       count(*) FILTER (WHERE payment_date IS NULL) AS unpaid,
+       CAST(coalesce(sum(amount) FILTER (WHERE payment_date IS NULL), 0) AS DOUBLE) AS unpaid_amount,
+       min(invoice_date) AS first_invoice, max(invoice_date) AS last_invoice
+FROM ({STAGING_SQL}) WHERE customer_id IS NOT NULL GROUP BY customer_id
+"""
+
 # Query name -> statement.
 ORACLE_SQL = {
     "conform_raw_transactions": TRANSACTIONS_SQL,
@@ -489,6 +499,7 @@ ORACLE_SQL = {
     "standardize_stats": STANDARDIZE_STATS_SQL,
     "category_vocabulary": CATEGORY_VOCABULARY_SQL,
     "stratified_folds": STRATIFIED_FOLDS_SQL,
+    "customer_recovery_summary": CUSTOMER_SUMMARY_SQL,
     "design_matrix": DESIGN_MATRIX_SQL,
     # Jobs that maintain a table incrementally end equal to the batch statement.
     "stream_conform_transactions": TRANSACTIONS_SQL,

@@ -99,7 +99,19 @@ def maintain_features(
     return _run(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def _log_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's payment log as a stream: a table stored as a folder of
+    part files is watched directly; a single file is watched in its folder."""
+    table = inputs.table_path(data_dir, "raw_transactions")
+    if _is_directory(spark, table):
+        return transaction_stream(spark, table)
     return transaction_stream(spark, data_dir, "raw_transactions.parquet")
 
 

@@ -106,17 +106,25 @@ def round_scores(df: DataFrame) -> DataFrame:
 
 
 def score_and_flag(
-    features: DataFrame, model: RecoveryModel, k: int = CAPACITY_K, scope: str = "unpaid"
+    features: DataFrame,
+    model: RecoveryModel,
+    k: int = CAPACITY_K,
+    scope: str = "unpaid",
+    keep: list[str] | None = None,
 ) -> DataFrame:
     """Score, rank, flag and round.
 
-    Returns every scored row with all its input columns, the rounded
+    Returns every scored row with its input columns (only ``keep`` when
+    given, which narrows what the global sort moves and writes), the rounded
     p_recover_30d and ev_recovered, priority_flag, rank and export_position.
     Flagged rows are exactly ranks 1..K and rounding never reverses an order,
     so ordering by (flag desc, rounded value desc, rank) is the rank order
     itself: export_position equals rank and needs no second sort.
     """
-    ranked = rank_by_value(score_rows(features, model, scope))
+    scored = score_rows(features, model, scope)
+    if keep is not None:
+        scored = scored.select(*[c for c in keep if c in scored.columns], "p_recover_30d", "ev_recovered")
+    ranked = rank_by_value(scored)
     flagged = flag_top_k(ranked, k)
     return round_scores(flagged).withColumn("export_position", F.col("rank"))
 

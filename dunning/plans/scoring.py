@@ -13,17 +13,18 @@ from dunning.operators import scoring as S
 from dunning.operators.model import RecoveryModel, member_outputs, probability
 from dunning.operators.scan import scratch_path
 from dunning.plans import inputs
-from dunning.schema import CAPACITY_CHOICES, CAPACITY_K, REPORT_COLUMNS
+from dunning.schema import CAPACITY_CHOICES, CAPACITY_K, LABEL, REPORT_COLUMNS
 from dunning.sources.exports import write_priority_csv
 
 
 def scored_unpaid(
     spark: SparkSession, data_dir: str, k: int = CAPACITY_K, model: RecoveryModel | None = None
 ) -> DataFrame:
-    """All scored rows (unpaid, or all when none is unpaid) with every feature
-    column, rounded scores, priority_flag, rank and export_position."""
+    """All scored rows (unpaid, or all when none is unpaid) with the report
+    columns and label, rounded scores, priority_flag, rank and export_position."""
     model = model or inputs.fixed_model(spark, data_dir)
-    return S.score_and_flag(inputs.features(spark, data_dir), model, k)
+    keep = [c for c in REPORT_COLUMNS if c not in ("p_recover_30d", "ev_recovered", "priority_flag")] + [LABEL]
+    return S.score_and_flag(inputs.features(spark, data_dir), model, k, keep=keep)
 
 
 def score_unpaid_invoices(

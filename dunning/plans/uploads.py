@@ -53,8 +53,9 @@ def score_upload(
     if k not in CAPACITY_CHOICES:
         raise ValueError(f"capacity must be one of 50, 100, ..., 2000, not {k}")
     require_features(upload, model)
-    scored = S.score_and_flag(upload, model, k).persist(StorageLevel.MEMORY_AND_DISK)
-    report = scored.select(*REPORT_COLUMNS, LABEL, "rank")
+    keep = [c for c in REPORT_COLUMNS if c not in ("p_recover_30d", "ev_recovered", "priority_flag")] + [LABEL]
+    scored = S.score_and_flag(upload, model, k, keep=keep).persist(StorageLevel.MEMORY_AND_DISK)
+    report = scored.select(*[c for c in (*REPORT_COLUMNS, LABEL, "rank") if c in scored.columns])
     path = out_path or scratch_path(upload.sparkSession, "scored_invoices_upload")
     write_scored_csv(report, path, "rank")
     return UploadRun(report, S.outreach_kpis(scored), S.worklist(scored, k), path)

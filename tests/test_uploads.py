@@ -55,3 +55,12 @@ def test_model_tables_round_trip(spark, small_dir, scratch):
     model = model_from_members(back)
     save_model(spark, model, f"{scratch}/terms")
     assert load_model(spark, f"{scratch}/terms") == model
+
+
+def test_upload_without_labels_still_scores(spark, small_dir, scratch):
+    model = model_from_members(spark.read.parquet(f"{small_dir}/model_members.parquet"))
+    upload = type_uploaded_features(_upload(spark, ROWS).drop("label_recovered_30d"))
+    run = score_upload(upload, model, 50, f"{scratch}/csv")
+    assert run.scored.count() == 3 and "label_recovered_30d" not in run.scored.columns
+    kpis = run.kpis.first()
+    assert kpis.base_rate is None and kpis.lift is None and kpis.flagged_rows == 3

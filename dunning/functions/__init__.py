@@ -8,6 +8,7 @@ from dunning.functions.features import (
     prior_success_rate,
     recovered_within,
     recovery_label,
+    whole_days_between,
 )
 from dunning.functions.numbers import coerce_amount, round_half_even
 from dunning.functions.parsing import (
@@ -38,4 +39,5 @@ __all__ = [
     "recovered_within",
     "recovery_label",
     "round_half_even",
+    "whole_days_between",
 ]

@@ -56,6 +56,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 _WRITTEN: list[str] = []
 
 
+def temporary_path(spark: SparkSession, name: str) -> str:
+    """A :func:`scratch_path` whose files this process deletes when it exits."""
+    path = scratch_path(spark, name)
+    _WRITTEN.append(path)
+    return path
+
+
 def _remove_written_tables() -> None:
     """Delete the intermediate tables this process wrote, once it is done."""
     sc = SparkContext._active_spark_context
@@ -85,9 +92,8 @@ def stable(df: DataFrame, name: str = "scan") -> DataFrame:
     rest of the run, and it is deleted when the Python process exits.
     """
     spark = df.sparkSession
-    path = scratch_path(spark, name)
+    path = temporary_path(spark, name)
     df.write.parquet(path)
-    _WRITTEN.append(path)
     return spark.read.parquet(path)
 
 

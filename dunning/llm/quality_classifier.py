@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunning.llm.tables import read_table
@@ -167,15 +167,15 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, most: int = TRAINING
     return fit_network(vectors, pooled, np.array([r[1] for r in rows], int))
 
 
-def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``score`` (0 to 1, higher is better) of every whole text; NULL counts as empty."""
+def quality_score(model: QualityModel, text: Column) -> Column:
+    """Chance, 0 to 1, that each whole text is good; NULL counts as the empty text."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in pieces(batch):
-                yield pa.record_batch({"doc_id": piece.column("doc_id"), "score": model.scores(find_words(piece.column("text")))})
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [model.scores(find_words(p.column("text"))) for p in pieces(pa.record_batch({"text": texts}))]
+        return pa.array(np.concatenate([np.zeros(0), *parts]))
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double")
+    return score(text)
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,6 +183,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     labels = read_table(spark, folder, "labels").where(fold(F.col("doc_id"), 5) != 0)
     model = train_quality_model(docs, labels.select("doc_id", F.col("quality").alias("label")))
-    return score_quality(docs, model).select(
+    scored = docs.select("doc_id", quality_score(model, F.col("text")).alias("score"))
+    return scored.select(
         "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), "score", (F.col("score") >= ACCEPT_FROM).cast("int").alias("predicted")
     )

@@ -242,11 +242,8 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
         raise ValueError(f"width must be from 1 to 200 words, not {width}")
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     found = stable(docs.mapInArrow(_stretches(width), "doc_id long, span long, anchor long, content long"), "stretches")
-    shared = found.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     leaves = stable(
-        found.join(shared, "anchor")
-        .groupBy("anchor", "content")
-        .agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "span")).alias("at")),
+        found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "span")).alias("at")),
         "leaves",
     )
     copied = found.join(leaves.where("copies > 1").select("anchor", "content"), ["anchor", "content"]).select("doc_id", "span")

@@ -86,5 +86,5 @@ def days_since_last_event(
     authorisation) to ``as_of``, truncated toward zero; may be negative.
     999 when neither event is known."""
     last_event = F.coalesce(_col(capture_ts), _col(auth_ts))
-    days = whole_days_between(last_event, F.lit(as_of).cast("timestamp_ntz"))
+    days = whole_days_between(last_event, F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz"))
     return F.coalesce(days, F.lit(999)).cast("int")

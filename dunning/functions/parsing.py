@@ -14,6 +14,13 @@ _WIDE_DECIMAL = "decimal(38,18)"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
+_WHITE_SPACE = " \t\n\r\f\x0b\u00a0"
+
+
+def _stripped(text: Column | str) -> Column:
+    return F.btrim(_col(text), F.lit(_WHITE_SPACE))
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -27,7 +34,7 @@ def empty_as_null(text: Column | str) -> Column:
 def parse_decimal(text: Column | str) -> Column:
     """Decimal text after trimming, as a wide decimal; anything else (including
     'NaN' and infinities) is NULL."""
-    return F.trim(_col(text)).try_cast(_WIDE_DECIMAL)
+    return _stripped(text).try_cast(_WIDE_DECIMAL)
 
 
 def parse_number(text: Column | str) -> Column:
@@ -50,13 +57,14 @@ def parse_amount(text: Column | str) -> Column:
 
 def parse_iso_date(text: Column | str) -> Column:
     """An ISO 'YYYY-MM-DD' date naming a real day; anything else is NULL."""
-    t = F.trim(_col(text))
+    t = _stripped(text)
     return F.when(t.rlike(_ISO_DATE), F.try_to_date(t, "yyyy-MM-dd"))
 
 
 def parse_flag(text: Column | str) -> Column:
-    """'true'/'t' is true and 'false'/'f' is false, in any case; else NULL."""
-    t = F.lower(F.trim(_col(text)))
+    """'true'/'t' is true and 'false'/'f' is false, in any case; else NULL.
+    White space around the word makes it something else."""
+    t = F.lower(_col(text))
     return F.when(t.isin("true", "t"), F.lit(True)).when(t.isin("false", "f"), F.lit(False))
 
 

@@ -21,12 +21,6 @@ from pyspark.sql import functions as F
 
 from dunning.schema import MODEL_FEATURES, SUCCESS_STATUS
 
-# A model with more members or categories than this is not a parameter table
-# any more; refuse it rather than build an enormous expression.
-MAX_MEMBERS = 1000
-MAX_CATEGORIES = 100_000
-
-
 @dataclass(frozen=True)
 class NumericTerm:
     feature: str
@@ -67,9 +61,7 @@ def model_from_members(members: DataFrame) -> RecoveryModel:
     w_retries * retries + w_prior_rate * customer_prior_success_rate +
     w_amount * amount, each numeric input replaced by its fill when NULL.
     """
-    rows = members.orderBy("member_id").limit(MAX_MEMBERS + 1).collect()
-    if len(rows) > MAX_MEMBERS:
-        raise ValueError(f"a model has at most {MAX_MEMBERS} members")
+    rows = members.orderBy("member_id").collect()
     out = []
     for r in rows:
         terms = (
@@ -89,8 +81,6 @@ def _lookup(term: CategoricalTerm) -> Column:
     items = sorted(term.coefficients.items())
     if not items:
         return F.lit(0.0)
-    if len(items) > MAX_CATEGORIES:
-        raise ValueError(f"{term.feature} has more than {MAX_CATEGORIES} categories")
     if len(items) <= 8:
         expr = None
         for value, coef in items:
@@ -140,7 +130,7 @@ def require_features(df: DataFrame, model: RecoveryModel) -> None:
     """Stop with one error naming every missing model feature."""
     missing = missing_features(df, model)
     if missing:
-        raise ValueError(f"Missing expected feature columns: {missing}")
+        raise ValueError(f"the model needs features that the input lacks: {', '.join(missing)}")
 
 
 def select_features(df: DataFrame, model: RecoveryModel) -> DataFrame:

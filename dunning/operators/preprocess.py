@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dunning.operators.model import MAX_CATEGORIES, CategoricalTerm, Member, NumericTerm
+from dunning.operators.model import CategoricalTerm, Member, NumericTerm
 from dunning.operators.quantiles import approx_quantiles, exact_quantiles
 from dunning.operators.scan import global_rank, running_totals
 from dunning.schema import (
@@ -162,14 +162,15 @@ def _long_categories(df: DataFrame, features: list[str]) -> DataFrame:
     return df.select(*features).unpivot([], features, "feature", "value")
 
 
+def category_table(train: DataFrame, features: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
+    """(feature, value, count) for every distinct non-NULL training value."""
+    return _long_categories(train, features).where(F.col("value").isNotNull()).groupBy("feature", "value").count()
+
+
 def category_counts(train: DataFrame, features: list[str] = CATEGORICAL_FEATURES) -> list[tuple[str, str, int]]:
-    """(feature, value, rows) for every non-NULL training value: one
-    aggregation, and its output is the size of the vocabulary."""
-    counts = _long_categories(train, features).where(F.col("value").isNotNull()).groupBy("feature", "value").count()
-    rows = counts.limit(MAX_CATEGORIES + 1).collect()
-    if len(rows) > MAX_CATEGORIES:
-        raise ValueError(f"more than {MAX_CATEGORIES} category values; too many for a parameter table")
-    return [(r["feature"], r["value"], r["count"]) for r in rows]
+    """:func:`category_table` as rows on the driver, for fitting: a fitted
+    model has one coefficient for each of them."""
+    return [(r["feature"], r["value"], r["count"]) for r in category_table(train, features).collect()]
 
 
 def _code_point_key(value: str) -> bytes:
@@ -188,8 +189,21 @@ def modes_from_counts(counts: list[tuple[str, str, int]], features: list[str]) -
 
 def categorical_modes(train: DataFrame, features: list[str] = CATEGORICAL_FEATURES) -> dict[str, str | None]:
     """Most frequent non-NULL training value of each feature; ties go to the
-    smallest value in code point order; None when a feature has no value."""
-    return modes_from_counts(category_counts(train, features), features)
+    smallest value in code point order; None when a feature has no value.
+    One row per feature leaves the aggregation, however many values there are."""
+    best = category_table(train, features).groupBy("feature").agg(F.min(F.struct(-F.col("count"), "value")).alias("best"))
+    found = {r["feature"]: r["best"]["value"] for r in best.collect()}
+    return {f: found.get(f) for f in features}
+
+
+def vocabulary_positions(train: DataFrame, kept_numeric: list[str]) -> DataFrame:
+    """Design positions (feature, value, position) as a table: the numeric
+    features, then every training category value, by feature and code point."""
+    spark = train.sparkSession
+    numeric = spark.createDataFrame([(f, None, i) for i, f in enumerate(kept_numeric, 1)], "feature string, value string, position int")
+    at = F.array_position(F.array(*[F.lit(f) for f in CATEGORICAL_FEATURES]), F.col("feature"))
+    ranked = global_rank(category_table(train).select("feature", "value"), [at.asc(), F.col("value").asc()], "position")
+    return numeric.union(ranked.select("feature", "value", (F.col("position") + len(kept_numeric)).cast("int")))
 
 
 def vocabulary_from_counts(counts: list[tuple[str, str, int]], modes: dict[str, str | None]) -> dict[str, list[str]]:
@@ -277,10 +291,9 @@ def stratified_folds(train: DataFrame, k: int = 3, label: str = LABEL) -> DataFr
     for j, c in enumerate(classes):
         measures[f"_class{j}"] = (F.col(label) == F.lit(c)).cast("int")
     counted = running_totals(train, training_order(), measures, inclusive=True)
-    counted = counted.persist()
     firsts = counted.groupBy(label).agg(F.min("row_number").alias("first"), F.count(F.lit(1)).alias("n")).collect()
     sizes = {r[label]: r["n"] for r in firsts}
-    too_small = [c for c, n in sizes.items() if n < k]
+    too_small = [c for c in (0, 1) if sizes.get(c, 0) < k]
     if too_small:
         raise ValueError(f"classes {too_small} have fewer training rows than the {k} folds")
     appearance = [r[label] for r in sorted(firsts, key=lambda r: r["first"])]

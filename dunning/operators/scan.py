@@ -18,6 +18,9 @@ from __future__ import annotations
 
 import atexit
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,7 +38,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
     Taken from the SparkContext or the session's ``spark.checkpoint.dir``. When
     neither names one, a folder under the SQL warehouse is used, which is shared
-    storage on a cluster.
+    storage on a cluster only if the warehouse is.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,29 +57,49 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 _WRITTEN: list[str] = []
+_SCOPE: ContextVar[list[str] | None] = ContextVar("temporary tables of this scope", default=None)
 
 
 def temporary_path(spark: SparkSession, name: str) -> str:
-    """A :func:`scratch_path` whose files this process deletes when it exits."""
+    """A :func:`scratch_path` whose files are deleted when the current
+    :func:`temporary_tables` scope ends, or else when this process exits."""
     path = scratch_path(spark, name)
-    _WRITTEN.append(path)
+    scope = _SCOPE.get()
+    (_WRITTEN if scope is None else scope).append(path)
     return path
 
 
-def _remove_written_tables() -> None:
-    """Delete the intermediate tables this process wrote, once it is done."""
+def _delete(paths: list[str]) -> None:
     sc = SparkContext._active_spark_context
-    if sc is None or not _WRITTEN:
+    if sc is None:
         return
+    conf = sc._jsc.hadoopConfiguration()
+    while paths:
+        hpath = sc._jvm.org.apache.hadoop.fs.Path(paths[-1])
+        hpath.getFileSystem(conf).delete(hpath, True)
+        paths.pop()
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete the intermediate tables written inside the ``with`` block at its
+    end. For jobs that write their result inside it, such as a stream's batches;
+    frames built inside must not be read afterwards."""
+    token = _SCOPE.set([])
+    try:
+        yield
+    finally:
+        paths = _SCOPE.get()
+        _SCOPE.reset(token)
+        _delete(paths)
+
+
+def _remove_written_tables() -> None:
+    """Delete the intermediate tables this process wrote, once it is done."""
     try:
-        jvm = sc._jvm
-        conf = sc._jsc.hadoopConfiguration()
-        for path in _WRITTEN:
-            hpath = jvm.org.apache.hadoop.fs.Path(path)
-            hpath.getFileSystem(conf).delete(hpath, True)
-    except Exception:
+        _delete(_WRITTEN)
+    except Exception:  # the session may already be gone
         return
-    _WRITTEN.clear()
 
 
 atexit.register(_remove_written_tables)
@@ -89,7 +112,8 @@ def stable(df: DataFrame, name: str = "scan") -> DataFrame:
     recomputation, are what later jobs see, even if executors are lost. A
     columnar table is cheaper to write and read than serialised row blocks.
     The table is an intermediate result: persisted frames may read it for the
-    rest of the run, and it is deleted when the Python process exits.
+    rest of the run, and it is deleted when its :func:`temporary_tables` scope
+    or the Python process ends.
     """
     spark = df.sparkSession
     path = temporary_path(spark, name)

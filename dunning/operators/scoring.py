@@ -150,27 +150,44 @@ def _exact_sum(c: Column) -> Column:
     return F.sum(c.cast("decimal(38,2)"))
 
 
-def outreach_kpis(scored: DataFrame, label: str | None = LABEL) -> DataFrame:
-    """One row of outreach KPIs over rounded scores, computed in one aggregation.
+def best_k(scored: DataFrame, k: int = CAPACITY_K) -> DataFrame:
+    """The rows that :func:`flag_top_k` would flag, with their rank and rounded
+    scores. Each task keeps its best k rows only, so nothing is sorted whole."""
+    order = value_order(scored.columns)
+    top = scored.orderBy(*order).limit(k)
+    ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("bigint"))  # k rows at most
+    return round_scores(ranked.withColumn("priority_flag", F.lit(1)))
+
+
+def outreach_kpis(scored: DataFrame, k: int = CAPACITY_K, label: str = LABEL) -> DataFrame:
+    """One row of outreach KPIs over scored, not yet ranked rows.
 
     scored_rows, flagged_rows, mean_probability (mean rounded probability),
     flagged_amount and flagged_ev (0 when nothing is flagged), base_rate and
     top_rate (mean label over scored and flagged rows with a label) and lift
     = top_rate / base_rate, NULL when base_rate is 0 or NULL.
     """
-    flag = F.col("priority_flag") == 1
-    y = F.col(label).cast("double") if label and label in scored.columns else F.lit(None).cast("double")
-    agg = scored.agg(
+    y = F.col(label).cast("double") if label in scored.columns else F.lit(None).cast("double")
+    everything = round_scores(scored).agg(
         F.count(F.lit(1)).cast("bigint").alias("scored_rows"),
-        F.count_if(flag).cast("bigint").alias("flagged_rows"),
         F.avg("p_recover_30d").alias("mean_probability"),
-        F.coalesce(_exact_sum(F.when(flag, F.col("amount"))), F.lit(0)).cast("double").alias("flagged_amount"),
-        F.coalesce(_exact_sum(F.when(flag, F.col("ev_recovered"))), F.lit(0)).cast("double").alias("flagged_ev"),
         F.avg(y).alias("base_rate"),
-        F.avg(F.when(flag, y)).alias("top_rate"),
     )
-    return agg.withColumn(
-        "lift", F.when(F.col("base_rate") != 0, F.col("top_rate") / F.col("base_rate"))
+    flagged = best_k(scored, k).agg(
+        F.count(F.lit(1)).cast("bigint").alias("flagged_rows"),
+        F.coalesce(_exact_sum(F.col("amount")), F.lit(0)).cast("double").alias("flagged_amount"),
+        F.coalesce(_exact_sum(F.col("ev_recovered")), F.lit(0)).cast("double").alias("flagged_ev"),
+        F.avg(y).alias("top_rate"),
+    )
+    return everything.crossJoin(flagged).select(  # one row each
+        "scored_rows",
+        "flagged_rows",
+        "mean_probability",
+        "flagged_amount",
+        "flagged_ev",
+        "base_rate",
+        "top_rate",
+        F.when(F.col("base_rate") != 0, F.col("top_rate") / F.col("base_rate")).alias("lift"),
     )
 
 

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunning.operators.history import _feature_columns, with_customer_history
+from dunning.operators.scan import temporary_tables
 from dunning.schema import EXTRACTED_AT, FEATURE_COLUMNS, SUCCESS_STATUS
 
 
@@ -49,27 +50,36 @@ def stored_features(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.parquet(f"{store}/features").select(*FEATURE_COLUMNS)
 
 
+def _stored_load(spark: SparkSession, path: str) -> DataFrame | None:
+    return spark.read.parquet(path) if _exists(spark, path) else None
+
+
 def merge_load(
     spark: SparkSession, store: str, staged_load: DataFrame, load_id: str, as_of: dt.datetime = EXTRACTED_AT
 ) -> None:
-    """Merge one load of staged transactions into the store (see module notes)."""
-    (
-        staged_load.withColumn("load", F.lit(load_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("load")
-        .parquet(f"{store}/transactions")
-    )
+    """Merge one load of staged transactions into the store (see module notes).
+
+    A load sent again under its id replaces the earlier one, also when it has
+    fewer rows, other months or none at all.
+    """
+    with temporary_tables():
+        _merge_load(spark, store, staged_load, load_id, as_of)
+
+
+def _merge_load(spark: SparkSession, store: str, staged_load: DataFrame, load_id: str, as_of: dt.datetime) -> None:
+    path = f"{store}/transactions/load={load_id}"
+    first_days = []
+    if (earlier := _stored_load(spark, path)) is not None:
+        first_days.append(earlier.agg(F.min("invoice_date")).first()[0])
+    staged_load.write.mode("overwrite").parquet(path)
     everything = stored_transactions(spark, store)
-    this_load = spark.read.parquet(f"{store}/transactions/load={load_id}")
-    first_day = this_load.agg(F.min("invoice_date")).first()[0]
+    first_days.append(spark.read.parquet(path).agg(F.min("invoice_date")).first()[0])
+    first_day = min((d for d in first_days if d is not None), default=None)
+    carried = None
     if first_day is None:
-        start = None
         affected = everything.where(F.col("invoice_date").isNull())
-        carried = None
     else:
-        start = first_day.replace(day=1)
-        before = F.col("invoice_date") < F.lit(start)
+        before = F.col("invoice_date") < F.lit(first_day.replace(day=1))
         affected = everything.where(~before | F.col("invoice_date").isNull())
         carried = (
             everything.where(before & F.col("customer_id").isNotNull())
@@ -81,10 +91,16 @@ def merge_load(
         )
     with_history = with_customer_history(affected, carried)
     rows = with_history.select(*_feature_columns(with_history, as_of))
-    (
-        rows.withColumn("invoice_month", F.trunc("invoice_date", "month"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("invoice_month")
-        .parquet(f"{store}/features")
-    )
+    by_month = rows.withColumn("invoice_month", F.trunc("invoice_date", "month"))
+    features = f"{store}/features"
+    emptied = []
+    if _exists(spark, features):
+        month = F.trunc("invoice_date", "month")
+        left = {r[0] for r in affected.select(month).distinct().collect()}
+        stored = {r[0] for r in spark.read.parquet(features).select("invoice_month").distinct().collect()}
+        changed = {m for m in stored if m is None or (first_day is not None and m >= first_day.replace(day=1))}
+        emptied = sorted(changed - left, key=str)
+    by_month.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("invoice_month").parquet(features)
+    for month in emptied:  # no row is left there to overwrite the month with
+        name = "__HIVE_DEFAULT_PARTITION__" if month is None else month.isoformat()
+        rows.limit(0).write.mode("overwrite").parquet(f"{features}/invoice_month={name}")

@@ -34,24 +34,41 @@ def staged_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging(transactions(spark, data_dir))
 
 
-_FEATURES: dict[tuple, DataFrame] = {}
+_FEATURES: dict[tuple, tuple[tuple, DataFrame]] = {}
+
+
+def _file_state(spark: SparkSession, path: str) -> tuple:
+    """Name, size and modification time of each file of a table."""
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listFiles(folder, True)
+    found = []
+    while files.hasNext():
+        file = files.next()
+        found.append((file.getPath().toString(), file.getLen(), file.getModificationTime()))
+    return tuple(sorted(found))
 
 
 def features(spark: SparkSession, data_dir: str, as_of: dt.datetime = EXTRACTED_AT) -> DataFrame:
-    """The invoice feature table, built once per session and folder and
-    persisted, because training, scoring and profiling all read it, often
-    more than once in one job. It is also the temporary view ``feature_view``."""
-    key = (id(spark.sparkContext), os.path.abspath(data_dir), as_of)
-    if key not in _FEATURES:
-        table = feature_table(staged_transactions(spark, data_dir), as_of)
-        _FEATURES[key] = table.persist(StorageLevel.MEMORY_AND_DISK)
-    _FEATURES[key].createOrReplaceTempView(FEATURE_VIEW)
-    return _FEATURES[key]
+    """The invoice feature table, built once per session and state of the log
+    and persisted, because training, scoring and profiling all read it, often
+    more than once in one job. When the log's files change, the table is built
+    anew. It is also the temporary view ``feature_view``."""
+    key = (spark.sparkContext.applicationId, data_dir, as_of)
+    state = _file_state(spark, table_path(data_dir, "raw_transactions"))
+    built, table = _FEATURES.get(key, (None, None))
+    if built != state:
+        if table is not None:
+            table.unpersist()
+        table = feature_table(staged_transactions(spark, data_dir), as_of).persist(StorageLevel.MEMORY_AND_DISK)
+        _FEATURES[key] = (state, table)
+    table.createOrReplaceTempView(FEATURE_VIEW)
+    return table
 
 
 def forget_features() -> None:
     """Unpersist and forget every feature table built so far."""
-    for table in _FEATURES.values():
+    for _, table in _FEATURES.values():
         table.unpersist()
     _FEATURES.clear()
 

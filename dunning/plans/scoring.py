@@ -17,14 +17,23 @@ from dunning.schema import CAPACITY_CHOICES, CAPACITY_K, LABEL, REPORT_COLUMNS
 from dunning.sources.exports import write_priority_csv
 
 
+# What ranking, reports and KPIs need; nothing else is sorted or written.
+SCORED_COLUMNS = [c for c in REPORT_COLUMNS if c not in ("p_recover_30d", "ev_recovered", "priority_flag")] + [LABEL]
+
+
+def valued_unpaid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows to score with the delivered model's unrounded scores, not ranked."""
+    scored = S.score_rows(inputs.features(spark, data_dir), inputs.fixed_model(spark, data_dir))
+    return scored.select(*SCORED_COLUMNS, "p_recover_30d", "ev_recovered")
+
+
 def scored_unpaid(
     spark: SparkSession, data_dir: str, k: int = CAPACITY_K, model: RecoveryModel | None = None
 ) -> DataFrame:
     """All scored rows (unpaid, or all when none is unpaid) with the report
     columns and label, rounded scores, priority_flag, rank and export_position."""
     model = model or inputs.fixed_model(spark, data_dir)
-    keep = [c for c in REPORT_COLUMNS if c not in ("p_recover_30d", "ev_recovered", "priority_flag")] + [LABEL]
-    return S.score_and_flag(inputs.features(spark, data_dir), model, k, keep=keep)
+    return S.score_and_flag(inputs.features(spark, data_dir), model, k, keep=SCORED_COLUMNS)
 
 
 def score_unpaid_invoices(
@@ -64,16 +73,13 @@ def member_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unpaid invoices ranked by unrounded expected value, with a global rank."""
-    model = inputs.fixed_model(spark, data_dir)
-    scored = S.score_rows(inputs.features(spark, data_dir), model)
-    ranked = S.rank_by_value(scored)
+    ranked = S.rank_by_value(valued_unpaid(spark, data_dir).drop(LABEL))
     return ranked.select("order_id", "customer_id", "amount", "p_recover_30d", "ev_recovered", "rank")
 
 
 def flag_top_k(spark: SparkSession, data_dir: str, k: int = CAPACITY_K) -> DataFrame:
     """Every scored row with its rank and priority_flag (1 for the first K)."""
-    model = inputs.fixed_model(spark, data_dir)
-    ranked = S.rank_by_value(S.score_rows(inputs.features(spark, data_dir), model))
+    ranked = S.rank_by_value(valued_unpaid(spark, data_dir).drop(LABEL))
     return S.flag_top_k(ranked, k).select("order_id", "customer_id", "ev_recovered", "rank", "priority_flag")
 
 
@@ -91,15 +97,14 @@ def capacity_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outreach_worklist(spark: SparkSession, data_dir: str, k: int = CAPACITY_K) -> DataFrame:
     """The flagged invoices for the outreach team, best rounded value first."""
-    scored = scored_unpaid(spark, data_dir, k)
-    return S.worklist(scored, k).select(*REPORT_COLUMNS, "position")
+    return S.worklist(S.best_k(valued_unpaid(spark, data_dir), k), k).select(*REPORT_COLUMNS, "position")
 
 
 def recovery_kpis(spark: SparkSession, data_dir: str, k: int = CAPACITY_K) -> DataFrame:
     """Outreach KPIs of a batch scoring run."""
-    return S.outreach_kpis(scored_unpaid(spark, data_dir, k))
+    return S.outreach_kpis(valued_unpaid(spark, data_dir), k)
 
 
 def top_k_totals_by_currency(spark: SparkSession, data_dir: str, k: int = CAPACITY_K) -> DataFrame:
     """Flagged totals per currency."""
-    return S.totals_by_currency(scored_unpaid(spark, data_dir, k))
+    return S.totals_by_currency(S.best_k(valued_unpaid(spark, data_dir), k))

@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 
 from dunning.operators import metrics as M
 from dunning.operators import preprocess as P
-from dunning.operators.model import RecoveryModel, margin, probability
+from dunning.operators.model import RecoveryModel, margin, probability, require_features
 from dunning.operators.scan import scratch_path
-from dunning.operators.scoring import score_and_flag
+from dunning.operators.scoring import flag_top_k, rank_by_value, score_and_flag, score_rows
 from dunning.operators.training import fit_calibrated, fit_logistic, fit_sigmoid, model_terms
 from dunning.plans import inputs
-from dunning.schema import CAPACITY_K, LABEL, NUMERIC_FEATURES, REPORT_COLUMNS, TRAIN_CUTOFF
+from dunning.plans.scoring import SCORED_COLUMNS
+from dunning.schema import CAPACITY_K, FEATURE_SCHEMA, LABEL, NUMERIC_FEATURES, REPORT_COLUMNS, TRAIN_CUTOFF
 from dunning.sources.exports import write_priority_csv
-from dunning.sources.model_store import save_model
+from dunning.sources.model_store import load_model, save_model
 
 
 def _train(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,8 +32,7 @@ def _train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature-table column's model role, from its type alone."""
-    schema = inputs.features(spark, data_dir).schema
-    return spark.createDataFrame(P.feature_roles(schema), "column_name string, role string, position int")
+    return spark.createDataFrame(P.feature_roles(FEATURE_SCHEMA), "column_name string, role string, position int")
 
 
 def numeric_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,8 +65,9 @@ def categorical_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's design positions: numeric features, then one per category value."""
-    prep = P.fit_preprocessor(_train(spark, data_dir))
-    return spark.createDataFrame(prep.positions(), "feature string, value string, position int")
+    train = _train(spark, data_dir)
+    medians = P.numeric_medians(train)
+    return P.vocabulary_positions(train, [f for f in NUMERIC_FEATURES if medians[f] is not None])
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,13 +110,11 @@ def fit_sigmoid_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame([(n, a, b)], "rows bigint, platt_a double, platt_b double")
 
 
-def _folded(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    return P.stratified_folds(_train(spark, data_dir), k).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def fit_calibrated_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three cross-fitted calibrated members as (member_id, term, value, estimate)."""
-    model = fit_calibrated(_folded(spark, data_dir))
+    folded = P.stratified_folds(_train(spark, data_dir), 3).persist(StorageLevel.MEMORY_AND_DISK)
+    model = fit_calibrated(folded)
+    folded.unpersist()
     return spark.createDataFrame(model_terms(model), "member_id int, term string, value string, estimate double")
 
 
@@ -144,10 +143,27 @@ def train_model(
     with ThreadPoolExecutor(max_workers=2) as pool:
         results = pool.map(lambda item: evaluate(*item), (("uncalibrated", base), ("calibrated", calibrated)))
         metrics = [row for rows in results for row in rows]
+    for frame in (train, test, folded):
+        frame.unpersist()
     save_model(spark, calibrated, model_dir or scratch_path(spark, "model"))
     return calibrated, spark.createDataFrame(metrics, "stage string, metric string, value double")
 
 
+def score_with_trained_model(spark: SparkSession, data_dir: str, k: int = CAPACITY_K) -> DataFrame:
+    """Train and save the model, load it from its tables as a later run does,
+    and score and flag the unpaid invoices with what was loaded. The model as it
+    was before saving scores them too (``p_as_trained``), so a difference shows."""
+    path = scratch_path(spark, "model")
+    trained, _ = train_model(spark, data_dir, path)
+    loaded = load_model(spark, path)
+    rows = inputs.features(spark, data_dir)
+    require_features(rows, loaded)
+    rows = rows.withColumn("p_as_trained", probability(trained))
+    columns = ["order_id", "customer_id", "amount", "p_as_trained", "p_recover_30d", "ev_recovered"]
+    ranked = rank_by_value(score_rows(rows, loaded).select(*columns))
+    return flag_top_k(ranked, k).select(*columns, "priority_flag")
+
+
 def train_recovery_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-period average precision and Brier score before and after calibration."""
     return train_model(spark, data_dir)[1]
@@ -157,7 +173,7 @@ def retrain_and_score(spark: SparkSession, data_dir: str, k: int = CAPACITY_K) -
     """Retrain and save the model, then score and flag today's unpaid invoices
     with it and export the report."""
     model, _ = train_model(spark, data_dir)
-    scored = score_and_flag(inputs.features(spark, data_dir), model, k)
+    scored = score_and_flag(inputs.features(spark, data_dir), model, k, keep=SCORED_COLUMNS)
     write_priority_csv(scored, scratch_path(spark, "exports"))
     return scored.select(*REPORT_COLUMNS, "export_position")
 
@@ -185,8 +201,6 @@ def calibration_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backtest_top_k(spark: SparkSession, data_dir: str, k: int = CAPACITY_K) -> DataFrame:
     """Flag the best K test-period invoices by value and measure lift, AP and Brier."""
-    from dunning.operators.scoring import score_rows
-
     model = inputs.fixed_model(spark, data_dir)
     test = inputs.test_rows(inputs.features(spark, data_dir))
     return M.backtest(score_rows(test, model, scope="all"), k)

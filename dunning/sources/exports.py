@@ -15,15 +15,18 @@ def priority_csv_name(run_ts: dt.datetime) -> str:
     return f"scored_invoices_{run_ts.strftime('%Y%m%d_%H%M')}"
 
 
+# Text is written as it is, and reads back unchanged with these options.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+
 def write_ordered_csv(df: DataFrame, path: str, order_column: str, columns: list[str]) -> str:
     """Write ``columns`` of ``df`` as CSV with a header, rows in ``order_column`` order.
 
-    ``df`` must already be range-partitioned in that order (as the ranked
-    frames of this package are); each part file is sorted locally, so part
-    files read in name order give the whole export in order without a
-    single-task merge.
+    The part files, read in name order, hold the whole export in order. The
+    sort deals rows by range, so no single task merges them. An existing
+    ``path`` is an error, never replaced.
     """
-    df.sortWithinPartitions(order_column).select(*columns).write.mode("overwrite").option("header", True).csv(path)
+    df.orderBy(order_column).select(*columns).write.options(**CSV_OPTIONS).csv(path)
     return path
 
 

@@ -21,6 +21,7 @@ from dunning.functions.parsing import (
     parse_whole,
 )
 from dunning.schema import FEATURE_SCHEMA, LABEL
+from dunning.sources.exports import CSV_OPTIONS
 from dunning.sources.transactions import spread
 
 
@@ -69,6 +70,7 @@ def read_uploaded_features(spark: SparkSession, path: str) -> DataFrame:
 
 def read_features_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an uploaded CSV with a header: every cell is read as text (no
-    type inference, so 'NA' and '007' survive), then typed like any upload."""
-    text = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+    type inference, so 'NA' and '007' survive), then typed like any upload.
+    A quoted cell may hold commas, quotes and line breaks."""
+    text = spark.read.options(multiLine=True, inferSchema=False, **CSV_OPTIONS).csv(path)
     return type_uploaded_features(text)

@@ -23,10 +23,11 @@ from pyspark.sql.streaming import StreamingQuery
 from dunning.operators.history import staging
 from dunning.operators.model import RecoveryModel
 from dunning.operators.profiling import monthly_recovery
-from dunning.operators.scan import scratch_path
+from dunning.operators.scan import scratch_path, temporary_tables
 from dunning.operators.scoring import score_and_flag
 from dunning.operators.store import merge_load, stored_features
 from dunning.plans import inputs
+from dunning.plans.scoring import SCORED_COLUMNS
 from dunning.schema import CAPACITY_K, EXTRACTED_AT, REPORT_COLUMNS
 from dunning.sources.transactions import conform_transactions
 
@@ -151,9 +152,10 @@ def maintain_scores(
     published: list[str] = []
 
     def publish(session: SparkSession, batch_id: int) -> None:
-        scored = score_and_flag(stored_features(session, f"{out}/store"), model, k)
         path = f"{out}/published/batch={batch_id}"
-        scored.select(*REPORT_COLUMNS, "export_position").write.mode("overwrite").parquet(path)
+        with temporary_tables():
+            scored = score_and_flag(stored_features(session, f"{out}/store"), model, k, keep=SCORED_COLUMNS)
+            scored.select(*REPORT_COLUMNS, "export_position").write.mode("overwrite").parquet(path)
         published.append(path)
 
     maintain_features(stream, f"{out}/store", f"{out}/_checkpoint", after_batch=publish, trigger=trigger)

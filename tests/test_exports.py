@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from dunning.operators.model import model_from_members
 from dunning.operators.scoring import score_and_flag
 from dunning.plans import inputs
-from dunning.sources.exports import write_priority_csv
+from dunning.sources.exports import write_ordered_csv, write_priority_csv
+from dunning.sources.uploads import read_features_csv
 from dunning.schema import REPORT_COLUMNS
 
 
@@ -31,6 +32,23 @@ def test_priority_csv_is_named_and_ordered(spark, small_dir, scratch):
     assert min(r.ev for r in top) >= scored.where("priority_flag = 0").agg(F.max("ev_recovered")).first()[0]
 
 
+def test_part_files_hold_the_ranks_in_order_and_text_unchanged(spark, scratch):
+    # Made-up texts that a CSV file must quote.
+    texts = [" padded ", 'say "hi", ok', "two\nlines", "a,b", "NA"]
+    rows = [(texts[i % 5], i) for i in range(1, 2001)]
+    df = spark.createDataFrame(rows, "reason_code string, rank int").repartition(7)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path = write_ordered_csv(df, f"{scratch}/ordered", "rank", ["reason_code", "rank"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = sorted(p for p in os.listdir(path) if p.startswith("part-"))
+    assert len(parts) >= 4
+    ranks = [int(r["rank"]) for p in parts for r in read_features_csv(spark, f"{path}/{p}").collect()]
+    assert ranks == list(range(1, 2001))
+    assert sorted((r.reason_code, int(r["rank"])) for r in read_features_csv(spark, path).collect()) == sorted(rows)
+
+
 def test_unpaid_scores_are_published_after_each_batch(spark, small_dir, scratch):
     from dunning.streaming.jobs import maintain_scores, transaction_stream
 

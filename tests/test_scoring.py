@@ -61,10 +61,10 @@ def test_probability_matches_sql(spark, small_dir):
 
 def test_kpis_lift_undefined_at_zero_base(spark):
     scored = spark.createDataFrame(
-        [(1, 0.5, 10.0, 5.0, 0), (0, 0.25, 4.0, 1.0, 0)],
-        "priority_flag int, p_recover_30d double, amount double, ev_recovered double, label_recovered_30d int",
+        [("a", 0.5, 10.0, 5.0, 0), ("b", 0.25, 4.0, 1.0, 0)],
+        "order_id string, p_recover_30d double, amount double, ev_recovered double, label_recovered_30d int",
     )
-    row = S.outreach_kpis(scored).first()
+    row = S.outreach_kpis(scored, 1).first()
     assert (row.scored_rows, row.flagged_rows, row.flagged_amount, row.flagged_ev) == (2, 1, 10.0, 5.0)
     assert row.base_rate == 0.0 and row.lift is None
     assert row.mean_probability == pytest.approx(0.375)

@@ -32,3 +32,15 @@ def test_late_rows_rewrite_later_history(spark, data_root, scratch):
     merge_load(spark, scratch, staged.where(~recent | F.col("invoice_date").isNull()), "late")
     expected = spark_rows(feature_table(staged))
     assert multiset_diff(spark_rows(stored_features(spark, scratch)), expected) == ([], [])
+
+
+def test_corrected_and_empty_loads_equal_a_rebuild(spark, data_root, scratch):
+    staged = _staged(spark, f"{data_root}/sf0.001")
+    early = F.col("invoice_date") < F.lit(dt.date(2024, 1, 1))
+    corrected = staged.where(~early & (F.month("invoice_date") != 5))
+    merge_load(spark, scratch, staged.where(early), "one")
+    merge_load(spark, scratch, staged.where(~early), "two")
+    merge_load(spark, scratch, staged.limit(0), "none")
+    merge_load(spark, scratch, corrected, "two")
+    expected = spark_rows(feature_table(staged.where(early).union(corrected)))
+    assert multiset_diff(spark_rows(stored_features(spark, scratch)), expected) == ([], [])

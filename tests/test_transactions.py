@@ -26,6 +26,22 @@ def test_value_that_does_not_fit_fails_the_load(spark):
     assert float(row.amount) == 12.5 and row.invoice_date == dt.date(2025, 1, 2)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize(
+    ("column", "kind", "value"),
+    [("amount", "string", "12.3456"), ("amount", "double", 12.3456), ("retries", "double", 2.7), ("retries", "string", "2.7"),
+     ("invoice_date", "timestamp_ntz", dt.datetime(2025, 1, 2, 10)), ("invoice_date", "string", "2025-01-02 10:00:00"),
+     ("chargeback_flag", "int", 5)],
+)
+def test_value_that_its_type_would_alter_fails_the_load(spark, ansi, column, kind, value):
+    spark.conf.set("spark.sql.ansi.enabled", ansi)
+    try:
+        with pytest.raises(PySparkException):
+            conform_transactions(spark.createDataFrame([(value,)], f"{column} {kind}")).collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+
+
 def test_raw_table_passes_through_unchanged(spark, small_dir):
     raw = spark.read.parquet(f"{small_dir}/raw_transactions.parquet")
     typed = conform_transactions(raw)

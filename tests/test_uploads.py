@@ -1,7 +1,8 @@
 import pytest
 
 from dunning.operators.model import model_from_members
-from dunning.plans.uploads import score_upload
+from dunning.operators import scoring as S
+from dunning.plans.uploads import export_upload, valued_upload
 from dunning.schema import FEATURE_COLUMNS
 from dunning.sources.model_store import load_member_table, load_model, save_member_table, save_model
 from dunning.sources.uploads import read_features_csv, type_uploaded_features
@@ -35,15 +36,20 @@ def test_upload_typing_keeps_every_row(spark):
 
 def test_upload_scoring_run(spark, small_dir, scratch):
     model = model_from_members(spark.read.parquet(f"{small_dir}/model_members.parquet"))
-    run = score_upload(type_uploaded_features(_upload(spark, ROWS)), model, 50, f"{scratch}/csv")
-    scored = run.scored.orderBy("rank").collect()
+    upload = type_uploaded_features(_upload(spark, ROWS))
+    scored = export_upload(upload, model, f"{scratch}/csv", 50).orderBy("rank").collect()
     assert len(scored) == 3 and sum(r.priority_flag for r in scored) == 3
-    kpis = run.kpis.first()
+    kpis = S.outreach_kpis(valued_upload(upload, model, 50), 50).first()
     assert kpis.scored_rows == 3 and kpis.base_rate == pytest.approx(0.5)
-    back = read_features_csv(spark, f"{scratch}/csv")
-    assert back.count() == 3
+    assert read_features_csv(spark, f"{scratch}/csv").count() == 3
     with pytest.raises(ValueError):
-        score_upload(type_uploaded_features(_upload(spark, ROWS)), model, 55)
+        valued_upload(upload, model, 55)
+
+
+def test_cells_are_parsed_after_any_white_space(spark):
+    # Made-up cells with tabs and spaces around them.
+    row = type_uploaded_features(_upload(spark, [{"invoice_date": "2025-02-01\t", "retries": "\t3 ", "chargeback_flag": " true "}])).first()
+    assert str(row.invoice_date) == "2025-02-01" and row.retries == 3 and row.chargeback_flag is None
 
 
 def test_model_tables_round_trip(spark, small_dir, scratch):
@@ -60,7 +66,7 @@ def test_model_tables_round_trip(spark, small_dir, scratch):
 def test_upload_without_labels_still_scores(spark, small_dir, scratch):
     model = model_from_members(spark.read.parquet(f"{small_dir}/model_members.parquet"))
     upload = type_uploaded_features(_upload(spark, ROWS).drop("label_recovered_30d"))
-    run = score_upload(upload, model, 50, f"{scratch}/csv")
-    assert run.scored.count() == 3 and "label_recovered_30d" not in run.scored.columns
-    kpis = run.kpis.first()
+    scored = export_upload(upload, model, f"{scratch}/csv", 50)
+    assert scored.count() == 3 and "label_recovered_30d" not in scored.columns
+    kpis = S.outreach_kpis(valued_upload(upload, model, 50), 50).first()
     assert kpis.base_rate is None and kpis.lift is None and kpis.flagged_rows == 3

@@ -233,7 +233,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
             ),
         ).alias("tasks"),
     )
-    sets = docs.join(dealt, "doc_id").mapInArrow(
+    # The families grow with the corpus, so they are never broadcast.
+    sets = docs.join(dealt.hint("merge"), "doc_id").mapInArrow(
         _shingles(width),
         "doc_id long, tasks array<struct<family: long, low: long, high: long>>, shingles array<long>",
     )

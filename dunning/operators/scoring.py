@@ -144,7 +144,7 @@ def worklist(scored: DataFrame, k: int = CAPACITY_K, position: str = "position")
     return top.withColumn(position, F.row_number().over(w).cast("bigint"))
 
 
-def _exact_sum(c: Column) -> Column:
+def cents_sum(c: Column) -> Column:
     """Sum cent values exactly (as decimals) so the total does not depend on
     the order in which partitions are combined."""
     return F.sum(c.cast("decimal(38,2)"))
@@ -175,8 +175,8 @@ def outreach_kpis(scored: DataFrame, k: int = CAPACITY_K, label: str = LABEL) ->
     )
     flagged = best_k(scored, k).agg(
         F.count(F.lit(1)).cast("bigint").alias("flagged_rows"),
-        F.coalesce(_exact_sum(F.col("amount")), F.lit(0)).cast("double").alias("flagged_amount"),
-        F.coalesce(_exact_sum(F.col("ev_recovered")), F.lit(0)).cast("double").alias("flagged_ev"),
+        F.coalesce(cents_sum(F.col("amount")), F.lit(0)).cast("double").alias("flagged_amount"),
+        F.coalesce(cents_sum(F.col("ev_recovered")), F.lit(0)).cast("double").alias("flagged_ev"),
         F.avg(y).alias("top_rate"),
     )
     return everything.crossJoin(flagged).select(  # one row each
@@ -199,8 +199,8 @@ def totals_by_currency(scored: DataFrame) -> DataFrame:
         .groupBy("currency")
         .agg(
             F.count(F.lit(1)).cast("bigint").alias("flagged_rows"),
-            _exact_sum(F.col("amount")).cast("double").alias("flagged_amount"),
-            _exact_sum(F.col("ev_recovered")).cast("double").alias("flagged_ev"),
+            cents_sum(F.col("amount")).cast("double").alias("flagged_amount"),
+            cents_sum(F.col("ev_recovered")).cast("double").alias("flagged_ev"),
         )
     )
 

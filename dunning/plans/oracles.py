@@ -41,7 +41,7 @@ FROM ({STAGING_SQL}) WHERE invoice_date IS NOT NULL GROUP BY 1
 """
 
 # Probability of the delivered model for every row of a feature statement.
-def _scored_rows(source: str) -> str:
+def scored_rows_sql(source: str) -> str:
     return f"""
 ft AS (SELECT *, row_number() OVER () AS _rid FROM ({source})),
 per_member AS (
@@ -56,7 +56,7 @@ predicted AS (SELECT ft.*, avg(p) AS p FROM ft JOIN per_member USING (_rid) GROU
 """
 
 
-_SCORED_ROWS = _scored_rows(FEATURE_TABLE_SQL)
+_SCORED_ROWS = scored_rows_sql(FEATURE_TABLE_SQL)
 
 PREDICTED_PROBABILITY_SQL = f"""
 WITH {_SCORED_ROWS}
@@ -64,9 +64,9 @@ SELECT order_id, customer_id, invoice_date, p AS p_recover_30d FROM predicted
 """
 
 # Unpaid rows (all rows when none is unpaid), valued and ranked.
-def _ranked(source: str) -> str:
+def ranked_rows_sql(source: str) -> str:
     return f"""
-WITH {_scored_rows(source)},
+WITH {scored_rows_sql(source)},
 chosen AS (SELECT * FROM predicted
            WHERE payment_date IS NULL OR NOT EXISTS (SELECT 1 FROM predicted WHERE payment_date IS NULL)),
 valued AS (SELECT *, coalesce(CAST(amount AS DOUBLE), 0) AS amt, coalesce(CAST(amount AS DOUBLE), 0) * p AS ev FROM chosen),
@@ -76,7 +76,7 @@ ranked AS (SELECT *, row_number() OVER (ORDER BY ev DESC, order_id ASC NULLS LAS
 """
 
 
-_RANKED = _ranked(FEATURE_TABLE_SQL)
+_RANKED = ranked_rows_sql(FEATURE_TABLE_SQL)
 
 RANK_BY_VALUE_SQL = f"""
 {_RANKED}
@@ -193,7 +193,7 @@ LABEL_RATE_BY_CATEGORY_SQL = (
 )
 
 _TEST_SCORED = f"""
-WITH {_scored_rows(f"SELECT * FROM {_TEST}")}
+WITH {scored_rows_sql(f"SELECT * FROM {_TEST}")}
 """
 
 BRIER_SCORE_SQL = f"""
@@ -346,7 +346,7 @@ UPLOADED_FEATURES_SQL = (
     "SELECT " + ", ".join(_upload_cell(c, t) for c, t in zip(_FEATURE_COLUMNS, _FEATURE_TYPES)) + " FROM uploaded_invoices"
 )
 
-_UPLOAD_RANKED = _ranked(UPLOADED_FEATURES_SQL)
+_UPLOAD_RANKED = ranked_rows_sql(UPLOADED_FEATURES_SQL)
 
 SCORED_UPLOAD_SQL = f"""
 {_UPLOAD_RANKED}

@@ -41,3 +41,13 @@ def write_priority_csv(scored: DataFrame, out_dir: str, run_ts: dt.datetime | No
 def write_scored_csv(scored: DataFrame, path: str, order_column: str = "rank") -> str:
     """Write every scored row with all its columns, in rank order."""
     return write_ordered_csv(scored, path, order_column, scored.columns)
+
+
+def write_features_csv(features: DataFrame, path: str, file_rows: int = 1_000_000) -> str:
+    """Write a feature table as CSV with a header, to be read back by ``read_features_csv``.
+
+    A file with line breaks in its cells is read by one task, so no file holds
+    more than ``file_rows`` rows. An existing ``path`` is an error.
+    """
+    features.write.options(maxRecordsPerFile=file_rows, **CSV_OPTIONS).csv(path)
+    return path

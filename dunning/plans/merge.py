@@ -19,8 +19,7 @@ def merge_new_load(
     feature store at ``store`` and return the store's feature table.
 
     Loading the same ``load_id`` again, or rerunning after a stop part-way,
-    leaves the same table: the load and the months it affects are rewritten
-    as whole folders from the stored transactions.
+    leaves the same table (see ``dunning.operators.store``).
     """
     merge_load(spark, store, staging(conform_transactions(raw_load), view_name=None), load_id, as_of)
     return stored_features(spark, store)

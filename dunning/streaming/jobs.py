@@ -89,7 +89,7 @@ def maintain_features(
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Merge each micro-batch into the feature store as its own load; late
-    rows rewrite the affected months (see ``dunning.operators.store``)."""
+    rows recompute their customers' later rows (see ``dunning.operators.store``)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession

@@ -1,8 +1,10 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import multiset_diff, spark_rows
+from dunning.operators import store
 from dunning.operators.history import feature_table, staging
 from dunning.operators.store import merge_load, stored_features
 
@@ -44,3 +46,39 @@ def test_corrected_and_empty_loads_equal_a_rebuild(spark, data_root, scratch):
     merge_load(spark, scratch, corrected, "two")
     expected = spark_rows(feature_table(staged.where(early).union(corrected)))
     assert multiset_diff(spark_rows(stored_features(spark, scratch)), expected) == ([], [])
+
+
+def test_a_late_row_recomputes_only_its_customer(spark, data_root, scratch, monkeypatch):
+    staged = _staged(spark, f"{data_root}/sf0.001").where("customer_id is not null")
+    late = staged.where("invoice_date is not null").orderBy("invoice_date", "order_id").limit(1).collect()
+    late = spark.createDataFrame(late, staged.schema)
+    merge_load(spark, scratch, staged.exceptAll(late), "most")
+    recomputed = []
+
+    def watched(rows, carried=None):
+        recomputed.extend(r[0] for r in rows.select("customer_id").distinct().collect())
+        return store_history(rows, carried)
+
+    store_history = store.with_customer_history
+    monkeypatch.setattr(store, "with_customer_history", watched)
+    merge_load(spark, scratch, late, "late")
+    assert recomputed == [late.first().customer_id]
+    assert multiset_diff(spark_rows(stored_features(spark, scratch)), spark_rows(feature_table(staged))) == ([], [])
+
+
+def test_a_stopped_merge_is_finished_by_the_next(spark, data_root, scratch, monkeypatch):
+    staged = _staged(spark, f"{data_root}/sf0.001")
+    early = F.col("invoice_date") < F.lit(dt.date(2024, 1, 1))
+    rest = staged.where(~early | F.col("invoice_date").isNull())
+    merge_load(spark, scratch, staged.where(early), "first")
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patch:
+        replace, calls = store._replace_months, []
+        patch.setattr(store, "_replace_months", lambda *a: stop() if calls else calls.append(replace(*a)))
+        with pytest.raises(RuntimeError, match="stopped"):
+            merge_load(spark, scratch, rest, "second")
+    merge_load(spark, scratch, staged.limit(0), "third")
+    assert multiset_diff(spark_rows(stored_features(spark, scratch)), spark_rows(feature_table(staged))) == ([], [])

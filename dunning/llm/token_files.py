@@ -33,7 +33,8 @@ MAGIC = b"TOKENS01"
 #: Ids after which a file is closed and the next one begun.
 FILE_TOKENS = 1 << 22
 ROUNDS, PAIRS_A_ROUND, LEAST_USES = 6, 2500, 24
-_SLOTS = 22
+#: Bits of the table that finds a pair's rule; a table of this size stays in the processor's cache.
+_SLOTS = 18
 
 
 def compress(ids: np.ndarray, ends: np.ndarray, n_ids: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

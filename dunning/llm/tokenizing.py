@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 REMEMBERED_WORDS = 600_000
 _SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Texts with white space side by side, or of rare kinds, are cut with more care.
-_MIXED_SPACE = re.compile("  | \n|\n |[\t\r\x0b\x0c\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+_MIXED_SPACE = ["  ", " \n", "\n ", *"\t\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000", *map(chr, range(0x2000, 0x200B))]
 
 
 class TextEncoder:
@@ -55,7 +55,7 @@ class TextEncoder:
         if len(self._after_space) > REMEMBERED_WORDS:
             self._after_space.clear()
         known = self._after_space
-        split = [_SINGLE_SPACE.split(t) if _MIXED_SPACE.search(t) else t.split(" ") for t in texts]
+        split = [_SINGLE_SPACE.split(t) if any(map(t.__contains__, _MIXED_SPACE)) else t.split(" ") for t in texts]
         self._learn(list(set().union(*[x[1:] for x in split]).difference(known)))
         heads = self._encode([x[0] for x in split])
         return [head.tobytes() + b"".join(map(known.__getitem__, x[1:])) for head, x in zip(heads, split, strict=True)]

@@ -82,3 +82,11 @@ def test_a_stopped_merge_is_finished_by_the_next(spark, data_root, scratch, monk
             merge_load(spark, scratch, rest, "second")
     merge_load(spark, scratch, staged.limit(0), "third")
     assert multiset_diff(spark_rows(stored_features(spark, scratch)), spark_rows(feature_table(staged))) == ([], [])
+
+
+def test_the_first_load_may_be_empty(spark, data_root, scratch):
+    staged = _staged(spark, f"{data_root}/sf0.001")
+    merge_load(spark, scratch, staged.limit(0), "none")
+    assert stored_features(spark, scratch).count() == 0
+    merge_load(spark, scratch, staged, "all")
+    assert multiset_diff(spark_rows(stored_features(spark, scratch)), spark_rows(feature_table(staged))) == ([], [])

@@ -14,6 +14,7 @@ each block.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -21,11 +22,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
 from dunning.llm.tables import read_table
 from dunning.llm.words import pieces
@@ -33,9 +34,8 @@ from dunning.operators.scan import stable
 
 #: Bytes of text in a block; one longer text is a block of its own.
 BLOCK_BYTES = 8 << 20
-#: Words whose alignment a worker remembers, about 150 MB; beyond that it starts anew.
-REMEMBERED_WORDS = 250_000
-_SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+#: How byte-level BPE vocabularies of this kind split a text before they merge bytes.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _PIECE_BYTE = re.compile(r"<0x([0-9A-F]{2})>")
 
 ALIGNED = (
@@ -51,69 +51,106 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
-class Aligner:
-    """Aligns words between a byte-level BPE tokenizer and a sentencepiece model.
+class Strings:
+    """Short byte strings, one for each id, that are put together for many ids at a time."""
 
-    Neither has a token that goes on beyond the space before a word, so the
-    words between single spaces are aligned on their own and remembered.
-    """
+    def __init__(self, strings: list[bytes]):
+        self.length = np.array(list(map(len, strings)), np.int64)
+        self.start = np.cumsum(self.length) - self.length
+        self.data = np.frombuffer(b"".join(strings), np.uint8)
+
+    def join(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The strings of ``ids``, one after the other, and where each ends."""
+        length = self.length[ids]
+        ends = np.cumsum(length)
+        return self.data[np.repeat(self.start[ids] - (ends - length), length) + np.arange(int(ends[-1]) if len(ends) else 0)], ends
+
+
+def byte_level_encoding(path: str) -> tiktoken.Encoding:
+    """A byte-level BPE file of the tokenizers library as an encoding that takes special tokens for ordinary text."""
+    with open(path, encoding="utf-8") as file:
+        saved = json.load(file)
+    vocabulary, split = saved["model"]["vocab"], saved["pre_tokenizer"] or {}
+    merged = [vocabulary["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in saved["model"]["merges"]]
+    plain = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not saved["normalizer"]
+    if not plain or merged != sorted(merged):
+        raise ValueError(f"{path} is not a plain byte-level BPE whose ids follow its merges")
+    letters = byte_letters()
+    special = {token["content"] for token in saved["added_tokens"]}
+    ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+    return tiktoken.Encoding(path, pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
+class Aligner:
+    """Aligns texts between a byte-level BPE tokenizer, given a space and the text, and a sentencepiece model."""
 
     def __init__(self, byte_bpe: str, piece_model: str):
-        self.a = Tokenizer.from_file(byte_bpe)
-        self.a.encode_special_tokens = True
+        self.a = byte_level_encoding(byte_bpe)
         self.b = SentencePieceProcessor(model_file=piece_model)
-        letters = byte_letters()
-        self.bytes_a = {i: bytes(letters.get(c, 0) for c in token) for token, i in self.a.get_vocab(with_added_tokens=False).items()}
-        found = [self.b.id_to_piece(i) for i in range(self.b.vocab_size())]
-        self.bytes_b = {
-            i: bytes([int(_PIECE_BYTE.fullmatch(p)[1], 16)]) if self.b.is_byte(i) else p.replace("▁", " ").encode()
-            for i, p in enumerate(found)
+        self.n_a, self.n_b = self.a.n_vocab, self.b.vocab_size()
+        known = {self.a.encode_single_token(token): token for token in self.a.token_byte_values()}
+        self.bytes_a = Strings([known.get(i, b"") for i in range(self.n_a)])
+        pieces_b = [self.b.id_to_piece(i) for i in range(self.n_b)]
+        self.bytes_b = Strings(
+            [
+                bytes([int(_PIECE_BYTE.fullmatch(piece)[1], 16)]) if self.b.is_byte(i) else piece.replace("\u2581", " ").encode()
+                for i, piece in enumerate(pieces_b)
+            ]
+        )
+        self.digits = Strings([b"%d," % i for i in range(max(self.n_a, self.n_b))])
+
+    def align(self, texts: list[str]) -> tuple[list[int], dict[str, np.ndarray | list]]:
+        """Align texts; returns which of them have tokens that give back their bytes, and columns for these."""
+        kept, all_a, all_b, sizes = [], [], [], []
+        for i, (text, ids_b) in enumerate(zip(texts, self.b.encode(texts, num_threads=1), strict=True)):
+            whole = b" " + text.encode()
+            a, b = np.array(self.a.encode_ordinary(" " + text), np.int64), np.array(ids_b, np.int64)
+            if self.bytes_a.join(a)[0].tobytes() == whole == self.bytes_b.join(b)[0].tobytes():
+                kept.append(i)
+                all_a.append(a)
+                all_b.append(b)
+                sizes.append(len(whole))
+        if not kept:
+            return kept, {}
+        a, b, last = np.concatenate(all_a), np.concatenate(all_b), np.cumsum(sizes)
+        end_a, end_b = np.cumsum(self.bytes_a.length[a]), np.cumsum(self.bytes_b.length[b])
+
+        # Every stretch between two neighbouring ends lies in one token of each kind: that is a link.
+        is_a, is_b = np.zeros(last[-1] + 1, bool), np.zeros(last[-1] + 1, bool)
+        is_a[end_a] = is_b[end_b] = True
+        ends = np.flatnonzero(is_a | is_b)
+        in_a, in_b = np.cumsum(is_a[ends]) - is_a[ends], np.cumsum(is_b[ends]) - is_b[ends]
+        groups = ends[is_a[ends] & is_b[ends]]
+        n_links = np.diff(np.searchsorted(ends, last, side="right"), prepend=0)
+        text, n_pairs = np.repeat(np.arange(len(kept)), n_links), self.n_a * self.n_b
+        keys, links = np.unique(text * n_pairs + a[in_a] * self.n_b + b[in_b], return_counts=True)
+        return kept, {
+            "n_a": np.array(list(map(len, all_a))),
+            "n_b": np.array(list(map(len, all_b))),
+            "n_groups": np.diff(np.searchsorted(groups, last, side="right"), prepend=0),
+            "n_links": n_links,
+            "groups_sha256": self._digests(a, b, np.searchsorted(end_a, groups) + 1, np.searchsorted(end_b, groups) + 1, np.searchsorted(groups, last)),
+            "pairs": keys % n_pairs,
+            "links": links.astype(np.int32),
+            "distinct": np.bincount(keys // n_pairs, minlength=len(kept)),
         }
-        if any("▁" in p.lstrip("▁") for p in found):
-            raise ValueError(f"{piece_model} has pieces that span words")
-        self.n_b = len(found)
-        self.known: dict[str, tuple[bytes, bytes, int] | None] = {}
-
-    def _align(self, word: str, a: list[int], b: list[int]) -> tuple[bytes, bytes, int] | None:
-        """Linked pairs (a * n_b + b), the groups as text, and the number of a tokens; None where bytes get lost."""
-        in_a, in_b = [self.bytes_a.get(i, b"") for i in a], [self.bytes_b[i] for i in b]
-        whole = b" " + word.encode()
-        if b"".join(in_a) != whole or b"".join(in_b) != whole:
-            return None
-        links, groups = [], []
-        i = j = first_i = first_j = 0
-        end_a, end_b = len(in_a[0]), len(in_b[0])
-        while True:
-            links.append(a[i] * self.n_b + b[j])
-            if end_a == end_b:
-                groups.append(f"{','.join(map(str, a[first_i : i + 1]))}|{','.join(map(str, b[first_j : j + 1]))}")
-                i, j = i + 1, j + 1
-                if i == len(a):
-                    break
-                first_i, first_j = i, j
-                end_a, end_b = end_a + len(in_a[i]), end_b + len(in_b[j])
-            elif end_a < end_b:
-                i += 1
-                end_a += len(in_a[i])
-            else:
-                j += 1
-                end_b += len(in_b[j])
-        return np.array(links, np.int64).tobytes(), ";".join(groups).encode(), len(a)
-
-    def align(self, texts: list[str]) -> list[list[tuple[bytes, bytes, int]] | None]:
-        """The aligned words of each text; None for texts whose tokens do not give back their bytes."""
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        known = self.known
-        split = [_SINGLE_SPACE.split(t) for t in texts]
-        new = list(set().union(*split).difference(known))
-        if new:
-            in_a = self.a.encode_batch_fast([" " + w for w in new], add_special_tokens=False)
-            in_b = self.b.encode(new, num_threads=1)
-            for word, a, b in zip(new, in_a, in_b, strict=True):
-                known[word] = self._align(word, a.ids, b)
-        found = [list(map(known.__getitem__, words)) for words in split]
-        return [None if None in words else words for words in found]
+
+    def _digests(self, a: np.ndarray, b: np.ndarray, stop_a: np.ndarray, stop_b: np.ndarray, last: np.ndarray) -> list[str]:
+        """SHA-256 of each text's groups, written like ``a1,a2|b1;a3|b2,b3``.
+
+        Group i ends before the tokens ``stop_a[i]`` and ``stop_b[i]``; ``last`` has each text's last group.
+        """
+        # A group's tokens of the first kind stand before those of the second.
+        n_a, n_b = np.diff(stop_a, prepend=0), np.diff(stop_b, prepend=0)
+        ids = np.empty(len(a) + len(b), np.int64)
+        ids[np.arange(len(a)) + np.repeat(stop_b - n_b, n_a)] = a
+        ids[np.arange(len(b)) + np.repeat(stop_a, n_b)] = b
+        text, ends = self.digits.join(ids)
+        closing = stop_a + stop_b
+        text[ends[closing - n_b - 1] - 1] = ord("|")
+        text[ends[closing - 1] - 1] = ord(";")
+        stops = ends[closing[last] - 1].tolist()
+        return [hashlib.sha256(text[start : stop - 1]).hexdigest() for start, stop in zip([0, *stops], stops)]
 
 
 _aligners: dict[tuple[str, str], Aligner] = {}
@@ -126,7 +163,6 @@ def _aligned(byte_bpe: str, piece_model: str):
         key = byte_bpe, piece_model
         if key not in _aligners:
             _aligners[key] = Aligner(*key)
-        aligner = _aligners[key]
         block, held = TaskContext.get().partitionId() << 32, 0
         for batch in batches:
             for piece in pieces(batch):
@@ -134,35 +170,12 @@ def _aligned(byte_bpe: str, piece_model: str):
                 if held and held + size > BLOCK_BYTES:
                     block, held = block + 1, 0
                 held += size
-                aligned = aligner.align(piece.column("text").to_pylist())
-                kept = [i for i, words in enumerate(aligned) if words is not None]
-                pairs, links, rows = [], [], []
-                for i in kept:
-                    linked, groups, a = zip(*aligned[i], strict=True)
-                    linked = np.frombuffer(b"".join(linked), np.int64)
-                    text = b";".join(groups)
-                    n_a, n_groups = sum(a), text.count(b";") + 1
-                    # Each link but a group's first begins one more token.
-                    rows.append((n_a, len(linked) + n_groups - n_a, n_groups, len(linked), hashlib.sha256(text).hexdigest()))
-                    distinct, count = np.unique(linked, return_counts=True)
-                    pairs.append(distinct)
-                    links.append(count)
-                if not kept:
-                    continue
-                ends = np.cumsum([0, *map(len, pairs)]).astype(np.int32)
-                columns = list(zip(*rows, strict=True))
-                source = piece.take(pa.array(kept))
-                yield pa.record_batch(
-                    {
-                        "block": np.full(len(kept), block),
-                        "digest": source.column("digest"),
-                        "copies": source.column("copies"),
-                        **{name: pa.array(values, pa.int64()) for name, values in zip(("n_a", "n_b", "n_groups", "n_links"), columns)},
-                        "groups_sha256": pa.array(columns[4], pa.string()),
-                        "pairs": pa.ListArray.from_arrays(ends, np.concatenate(pairs)),
-                        "links": pa.ListArray.from_arrays(ends, np.concatenate(links).astype(np.int32)),
-                    }
-                )
+                kept, columns = _aligners[key].align(piece.column("text").to_pylist())
+                if kept:
+                    lists = np.append(0, np.cumsum(columns.pop("distinct"))).astype(np.int32)
+                    columns |= {name: pa.ListArray.from_arrays(lists, columns[name]) for name in ("pairs", "links")}
+                    source = piece.select(["digest", "copies"]).take(pa.array(kept))
+                    yield pa.record_batch({"block": np.full(len(kept), block), "digest": source["digest"], "copies": source["copies"], **columns})
 
     return run
 

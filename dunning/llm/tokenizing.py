@@ -20,12 +20,13 @@ class TextEncoder:
     Such a tokenizer splits text before it merges bytes, and a single space
     always begins a new part. The words between single spaces can therefore be
     encoded on their own, with the space in front, and give the same ids as the
-    whole text. Special tokens written in a text are ordinary text.
+    whole text. A special token written in a text becomes that token; such a
+    text is encoded whole.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self._special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.id_type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self._after_space: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
@@ -39,8 +40,8 @@ class TextEncoder:
     def _learn(self, words: list[str]) -> None:
         """Remember the ids of each word after a space; most are encoded in long rows, which is faster."""
         plain = [w for w in words if w and " " not in w]
-        for row in range(0, len(plain), 1000):
-            part = plain[row : row + 1000]
+        for row in range(0, len(plain), 200):
+            part = plain[row : row + 200]
             ids = self._encode([" " + " ".join(part)])[0]
             starts = np.flatnonzero(self._begins_word[ids])
             if len(starts) == len(part):
@@ -55,7 +56,12 @@ class TextEncoder:
         if len(self._after_space) > REMEMBERED_WORDS:
             self._after_space.clear()
         known = self._after_space
-        split = [_SINGLE_SPACE.split(t) if any(map(t.__contains__, _MIXED_SPACE)) else t.split(" ") for t in texts]
+        split = [
+            [t]
+            if any(map(t.__contains__, self._special))
+            else (_SINGLE_SPACE.split(t) if any(map(t.__contains__, _MIXED_SPACE)) else t.split(" "))
+            for t in texts
+        ]
         self._learn(list(set().union(*[x[1:] for x in split]).difference(known)))
         heads = self._encode([x[0] for x in split])
         return [head.tobytes() + b"".join(map(known.__getitem__, x[1:])) for head, x in zip(heads, split, strict=True)]

@@ -38,13 +38,18 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10)
 
     ``docs`` has ``doc_id`` (unique) and ``text``, ``items`` has ``item_id`` and
     ``text``; other columns are not looked at. An item of fewer words, but not
-    none, is one window. Returns one row per document: ``doc_id``, ``n_words``,
-    ``n_hit`` (words inside any occurrence), ``items`` (sorted ids of the items
-    found, as strings) and ``contaminated``. NULL texts have no words, items
-    without an id are left out, and empty tables give no hits or no rows.
+    none, is one window. ``window`` is at most two shingles, 10 words, so that a
+    window's first and last shingle cover all of it. Returns one row per
+    document: ``doc_id``, ``n_words``, ``n_hit`` (words inside any occurrence),
+    ``items`` (sorted ids of the items found, as strings) and ``contaminated``.
+    Items may share an id, and an item without one hits but is not listed. NULL
+    texts have no words, and empty tables give no hits or no rows.
     """
+    if not 1 <= window <= 2 * SHINGLE:
+        raise ValueError(f"window must be from 1 to {2 * SHINGLE} words, not {window}")
     docs = docs.select("doc_id", benchmark_words(F.col("text")).alias("words")).where(F.col("doc_id").isNotNull())
-    items = items.select("item_id", benchmark_words(F.col("text")).alias("words")).where("item_id is not null and size(words) > 0")
+    items = items.select("item_id", benchmark_words(F.col("text")).alias("words")).where("size(words) > 0")
+    items = items.withColumn("item", F.xxhash64("words"))  # the id may stand for several texts
     items = items.withColumn("length", F.least(F.size("words"), F.lit(window)))
     # Windows shorter than a shingle are one short shingle each; at most SHINGLE - 1 such widths exist.
     short = [r[0] for r in items.where(f"length < {SHINGLE}").select("length").distinct().collect()]
@@ -53,7 +58,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10)
     tokens = None
     for width in widths:
         fits = items.where(F.least("length", F.lit(SHINGLE)) == width).withColumn("item_words", F.size("words"))
-        part = _shingles(fits, width, ["item_id", "length", "item_words"]).withColumn("width", F.lit(width))
+        part = _shingles(fits, width, ["item", "item_id", "length", "item_words"]).withColumn("width", F.lit(width))
         tokens = part if tokens is None else tokens.union(part)
     tokens = stable(tokens, "item-shingles")
     wanted = stable(tokens.select("shingle").distinct(), "wanted-shingles")
@@ -70,7 +75,7 @@ def find_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = 10)
     starts = F.explode(F.sequence(F.greatest(F.lit(0), F.col("at") - F.col("length") + F.col("width")), F.least("at", F.col("item_words") - F.col("length"))))
     uses = tokens.join(rarity, ["shingle", "width"], "left").select("*", starts.alias("start"))
     windows = (
-        uses.groupBy("item_id", "start", "length", "width", "item_words")
+        uses.groupBy("item", "item_id", "start", "length", "width", "item_words")
         .agg(
             F.min(F.struct(F.coalesce("uses", F.lit(0)).alias("uses"), "shingle", (F.col("at") - F.col("start")).alias("offset"))).alias("prefix"),
             F.min_by("shingle", "at").alias("head"),

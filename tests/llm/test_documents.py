@@ -83,14 +83,14 @@ def test_repeated_passages_equal_brute_force(docs, monkeypatch, group_leaves):
 
 
 def test_benchmark_passages_equal_brute_force(spark, docs):
-    items = [(1, TEXTS[9]), (2, "One"), (3, None), (4, ""), (5, TEXTS[20]), (5, "two words"), (None, "one"), (10, TEXTS[9])]
+    items = [(1, TEXTS[9]), (2, "One"), (3, None), (4, ""), (5, TEXTS[20]), (5, "two words"), (None, "one"), (10, TEXTS[9]), (5, "ONE"), (7, TEXTS[30]), (7, TEXTS[31])]
     pattern = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     fold = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     windows = []
     for item, text in items:
         w = pattern.findall((text or "").translate(fold))
         size = min(10, len(w))
-        windows += [(str(item), w[i : i + size]) for i in range(len(w) - size + 1) if size and item is not None]
+        windows += [(item, w[i : i + size]) for i in range(len(w) - size + 1) if size]
     table = spark.createDataFrame(items, "item_id long, text string").withColumn("n_words", F.lit("clash"))
     got = {r.doc_id: (r.n_words, r.n_hit, r["items"], r.contaminated) for r in find_benchmark_passages(docs, table).collect()}
     for i, text in enumerate(TEXTS):
@@ -99,8 +99,10 @@ def test_benchmark_passages_equal_brute_force(spark, docs):
             for s in range(len(w) - len(window) + 1):
                 if w[s : s + len(window)] == window:
                     hit |= set(range(s, s + len(window)))
-                    found.add(item)
+                    found |= {str(item)} - {"None"}
         assert got[i] == (len(w), len(hit), sorted(found), bool(hit))
+    with pytest.raises(ValueError):
+        find_benchmark_passages(docs, table, window=20)
 
 
 def test_text_measures_equal_brute_force(docs):

@@ -10,15 +10,15 @@ all zeros). A feature with no training value at all is dropped.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dunning.operators.model import CategoricalTerm, Member, NumericTerm
+from dunning.operators.categories import category_table, look_up
 from dunning.operators.quantiles import approx_quantiles, exact_quantiles
-from dunning.operators.scan import global_rank, running_totals
+from dunning.operators.scan import global_rank, running_totals, stable
 from dunning.schema import (
     CATEGORICAL_FEATURES,
     FEATURE_COLUMNS,
@@ -65,73 +65,6 @@ def training_order() -> list[Column]:
     return [F.col(c).asc_nulls_last() for c in FEATURE_COLUMNS]
 
 
-@dataclass(frozen=True)
-class Preprocessor:
-    """Training statistics: numeric (feature, median, mean, scale), categorical
-    (feature, mode) and the sorted vocabulary of each kept categorical."""
-
-    numeric: tuple[tuple[str, float, float, float], ...]
-    categorical: tuple[tuple[str, str], ...]
-    vocabulary: tuple[tuple[str, tuple[str, ...]], ...]
-
-    def positions(self) -> list[tuple[str, str | None, int]]:
-        """Design positions: (feature, value or None, position from 1)."""
-        out = [(f, None, i + 1) for i, (f, *_rest) in enumerate(self.numeric)]
-        for feature, values in self.vocabulary:
-            for v in values:
-                out.append((feature, v, len(out) + 1))
-        return out
-
-    def columns(self) -> list[Column]:
-        """The design as double columns in position order."""
-        cols = []
-        for feature, median, mean, scale in self.numeric:
-            x = F.coalesce(F.col(feature).cast("double"), F.lit(median))
-            cols.append(((x - F.lit(mean)) / F.lit(scale)).alias(f"_x{len(cols) + 1}"))
-        modes = dict(self.categorical)
-        for feature, values in self.vocabulary:
-            x = F.coalesce(F.col(feature), F.lit(modes[feature]))
-            for v in values:
-                cols.append((x == F.lit(v)).cast("double").alias(f"_x{len(cols) + 1}"))
-        return cols
-
-    def encoded_columns(self) -> tuple[list[Column], list[tuple[str, int]]]:
-        """The design in compact form: standardised numeric columns ``_x1..``
-        and, per kept categorical feature, an int column ``_c1..`` holding the
-        0-based index of its (mode-filled) value in the vocabulary, or -1 for
-        an unseen value, with the vocabulary size. Expanding the codes to
-        indicators gives exactly :meth:`columns`."""
-        numeric = []
-        for feature, median, mean, scale in self.numeric:
-            x = F.coalesce(F.col(feature).cast("double"), F.lit(median))
-            numeric.append(((x - F.lit(mean)) / F.lit(scale)).alias(f"_x{len(numeric) + 1}"))
-        modes = dict(self.categorical)
-        codes, blocks = [], []
-        for feature, values in self.vocabulary:
-            name = f"_c{len(codes) + 1}"
-            lookup = F.create_map(*[v for j, val in enumerate(values) for v in (F.lit(val), F.lit(j))])
-            x = F.coalesce(F.col(feature), F.lit(modes[feature]))
-            codes.append(F.coalesce(F.try_element_at(lookup, x), F.lit(-1)).cast("int").alias(name))
-            blocks.append((name, len(values)))
-        return numeric + codes, blocks
-
-    def member(self, member_id: int, intercept: float, coefficients: list[float], platt_a: float, platt_b: float) -> Member:
-        """A scoring member from this preprocessing and fitted coefficients."""
-        terms = []
-        i = 0
-        for feature, median, mean, scale in self.numeric:
-            terms.append(NumericTerm(feature, median, mean, scale, coefficients[i]))
-            i += 1
-        modes = dict(self.categorical)
-        for feature, values in self.vocabulary:
-            coefs = {}
-            for v in values:
-                coefs[v] = coefficients[i]
-                i += 1
-            terms.append(CategoricalTerm(feature, modes[feature], coefs))
-        return Member(member_id, intercept, tuple(terms), platt_a, platt_b)
-
-
 def numeric_medians(train: DataFrame, features: list[str] = NUMERIC_FEATURES) -> dict[str, float | None]:
     """Exact median of each feature's non-NULL training values (None if none)."""
     q = exact_quantiles(train, features, [0.5])
@@ -158,40 +91,11 @@ def standardize_stats(train: DataFrame, medians: dict[str, float | None]) -> dic
     return {f: (row[f"m_{f}"], row[f"s_{f}"] if row[f"s_{f}"] else 1.0) for f in kept}
 
 
-def _long_categories(df: DataFrame, features: list[str]) -> DataFrame:
-    return df.select(*features).unpivot([], features, "feature", "value")
-
-
-def category_table(train: DataFrame, features: list[str] = CATEGORICAL_FEATURES) -> DataFrame:
-    """(feature, value, count) for every distinct non-NULL training value."""
-    return _long_categories(train, features).where(F.col("value").isNotNull()).groupBy("feature", "value").count()
-
-
-def category_counts(train: DataFrame, features: list[str] = CATEGORICAL_FEATURES) -> list[tuple[str, str, int]]:
-    """:func:`category_table` as rows on the driver, for fitting: a fitted
-    model has one coefficient for each of them."""
-    return [(r["feature"], r["value"], r["count"]) for r in category_table(train, features).collect()]
-
-
-def _code_point_key(value: str) -> bytes:
-    return value.encode("utf-8")
-
-
-def modes_from_counts(counts: list[tuple[str, str, int]], features: list[str]) -> dict[str, str | None]:
-    """Most frequent value per feature; ties go to the smallest in code point order."""
-    best: dict[str, tuple[int, bytes, str]] = {}
-    for feature, value, n in counts:
-        key = (-n, _code_point_key(value), value)
-        if feature not in best or key < best[feature]:
-            best[feature] = key
-    return {f: (best[f][2] if f in best else None) for f in features}
-
-
 def categorical_modes(train: DataFrame, features: list[str] = CATEGORICAL_FEATURES) -> dict[str, str | None]:
     """Most frequent non-NULL training value of each feature; ties go to the
     smallest value in code point order; None when a feature has no value.
     One row per feature leaves the aggregation, however many values there are."""
-    best = category_table(train, features).groupBy("feature").agg(F.min(F.struct(-F.col("count"), "value")).alias("best"))
+    best = category_table(train, features).groupBy("feature").agg(F.min(F.struct(-F.col("rows"), "value")).alias("best"))
     found = {r["feature"]: r["best"]["value"] for r in best.collect()}
     return {f: found.get(f) for f in features}
 
@@ -206,53 +110,51 @@ def vocabulary_positions(train: DataFrame, kept_numeric: list[str]) -> DataFrame
     return numeric.union(ranked.select("feature", "value", (F.col("position") + len(kept_numeric)).cast("int")))
 
 
-def vocabulary_from_counts(counts: list[tuple[str, str, int]], modes: dict[str, str | None]) -> dict[str, list[str]]:
-    """Distinct values of each kept feature after mode filling, in code point
-    order. The mode is itself a seen value, so filling adds no new value."""
-    out: dict[str, list[str]] = {f: [] for f, m in modes.items() if m is not None}
-    for feature, value, _ in counts:
-        if feature in out:
-            out[feature].append(value)
-    return {f: sorted(v, key=_code_point_key) for f, v in out.items()}
-
-
-def category_values(train: DataFrame, modes: dict[str, str | None]) -> dict[str, list[str]]:
-    """Distinct training values of each kept feature after mode filling, sorted."""
-    kept = [f for f, m in modes.items() if m is not None]
-    return vocabulary_from_counts(category_counts(train, kept), modes) if kept else {}
-
-
-def fit_preprocessor(train: DataFrame) -> Preprocessor:
-    """All training statistics of the design."""
+def fold_medians(train: DataFrame, left_out: list[int], features: list[str]) -> list[dict[str, float | None]]:
+    """:func:`numeric_medians` of the rows outside each fold of ``left_out`` (-1 for all rows)."""
+    parts = [train if f < 0 else train.where(F.col("fold") != f) for f in left_out]
+    with ThreadPoolExecutor(max_workers=len(parts)) as pool:
+        return list(pool.map(lambda part: numeric_medians(part, features), parts))
+
+
+def fold_stats(train: DataFrame, medians: list[dict[str, float | None]], left_out: list[int]) -> list[dict[str, tuple[float, float]]]:
+    """:func:`standardize_stats` of the rows outside each fold, in one pass."""
+    wanted = {}
+    for i, (f, median) in enumerate(zip(left_out, medians, strict=True)):
+        for feature, m in median.items():
+            if m is not None:
+                filled = F.coalesce(F.col(feature).cast("double"), F.lit(m))
+                wanted[i, feature] = filled if f < 0 else F.when(F.col("fold") != f, filled)
+    row = train.agg(F.lit(0), *[g(x) for x in wanted.values() for g in (F.avg, F.stddev_pop)]).first()[1:]
+    found: list[dict[str, tuple[float, float]]] = [{} for _ in left_out]
+    for (i, feature), mean, scale in zip(wanted, row[::2], row[1::2], strict=True):
+        found[i][feature] = (mean, scale or 1.0)
+    return found
+
+
+def design_long(rows: DataFrame, train: DataFrame) -> DataFrame:
+    """(split, row_number, position, value) of each row's design under the
+    statistics of ``train``: a row per numeric feature and per category value
+    that has a position. ``rows`` has ``split`` and ``row_number``."""
     medians = numeric_medians(train)
     stats = standardize_stats(train, medians)
-    counts = category_counts(train)
-    modes = modes_from_counts(counts, CATEGORICAL_FEATURES)
-    vocab = vocabulary_from_counts(counts, modes)
-    numeric = tuple((f, medians[f], stats[f][0], stats[f][1]) for f in NUMERIC_FEATURES if medians[f] is not None)
-    categorical = tuple((f, modes[f]) for f in CATEGORICAL_FEATURES if modes[f] is not None)
-    vocabulary = tuple((f, tuple(vocab[f])) for f, _ in categorical)
-    return Preprocessor(numeric, categorical, vocabulary)
-
-
-def design_long(rows: DataFrame, prep: Preprocessor) -> DataFrame:
-    """(position, value) entries of each row's design, one row per nonzero
-    indicator and per numeric feature; needs a ``row_number`` column."""
-    entries = []
-    i = 0
-    for feature, median, mean, scale in prep.numeric:
-        i += 1
-        x = F.coalesce(F.col(feature).cast("double"), F.lit(median))
-        entries.append(F.struct(F.lit(i).alias("position"), ((x - F.lit(mean)) / F.lit(scale)).alias("value")))
-    modes = dict(prep.categorical)
-    for feature, values in prep.vocabulary:
-        lookup = F.create_map(*[v for j, val in enumerate(values) for v in (F.lit(val), F.lit(i + j + 1))])
-        x = F.coalesce(F.col(feature), F.lit(modes[feature]))
-        entries.append(F.struct(F.try_element_at(lookup, x).alias("position"), F.lit(1.0).alias("value")))
-        i += len(values)
-    exploded = rows.select("split", "row_number", F.explode(F.array(*entries)).alias("e"))
-    return exploded.where(F.col("e.position").isNotNull()).select(
-        "split", "row_number", F.col("e.position").cast("int").alias("position"), F.col("e.value").alias("value")
+    modes = categorical_modes(train)
+    positions = vocabulary_positions(train, list(stats)).where("value is not null")
+    table = positions.join(category_table(train), ["feature", "value"])
+    numbers = [F.coalesce(F.col(f).cast("double"), F.lit(medians[f])) for f in stats]
+    entries = [
+        F.struct(F.lit(i).alias("position"), ((x - F.lit(mean)) / F.lit(scale)).alias("value"))
+        for i, (x, (mean, scale)) in enumerate(zip(numbers, stats.values(), strict=True), 1)
+    ]
+    kept = [f for f, mode in modes.items() if mode is not None]
+    filled = rows.select("split", "row_number", F.array(*entries).alias("numbers"), *[F.coalesce(f, F.lit(modes[f])).alias(f) for f in kept])
+    found = look_up(filled, stable(table, "positions"), kept, "position", "_p_")
+    categories = [F.struct(F.col(f"_p_{f}").alias("position"), F.lit(1.0).alias("value")) for f in kept]
+    both = F.concat("numbers", F.array(*categories)) if kept else F.col("numbers")
+    return (
+        found.select("split", "row_number", F.explode(both).alias("e"))
+        .where("e.position is not null")
+        .select("split", "row_number", F.col("e.position").cast("int").alias("position"), F.col("e.value").alias("value"))
     )
 
 
@@ -269,14 +171,6 @@ def class_weights(train: DataFrame, label: str = LABEL) -> list[tuple[int, int,
     return sorted((lab, rows, n / (c * rows)) for lab, rows in counts)
 
 
-def weight_column(weights: list[tuple[int, int, float]], label: str = LABEL) -> Column:
-    expr = None
-    for lab, _, w in weights:
-        cond = F.col(label) == F.lit(lab)
-        expr = F.when(cond, F.lit(w)) if expr is None else expr.when(cond, F.lit(w))
-    return expr
-
-
 def stratified_folds(train: DataFrame, k: int = 3, label: str = LABEL) -> DataFrame:
     """Add ``row_number`` (training order) and ``fold`` (0..k-1).
 

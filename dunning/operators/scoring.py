@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dunning.functions.numbers import coerce_amount, round_half_even
 from dunning.operators.model import RecoveryModel, probability, require_features
 from dunning.operators.scan import global_rank
+from dunning.operators.table_model import TableModel, with_probability
 from dunning.schema import CAPACITY_K, LABEL, REPORT_COLUMNS
 
 # Columns that break remaining ties, so reruns rank equal-value rows the same way.
@@ -45,9 +46,11 @@ def rows_to_score(df: DataFrame, scope: str = "unpaid") -> DataFrame:
     return df if unpaid.isEmpty() else unpaid
 
 
-def predict(df: DataFrame, model: RecoveryModel, name: str = "p_recover_30d") -> DataFrame:
+def predict(df: DataFrame, model: RecoveryModel | TableModel, name: str = "p_recover_30d") -> DataFrame:
     """Add the model's unrounded probability; stops if a feature column is missing."""
     require_features(df, model)
+    if isinstance(model, TableModel):
+        return with_probability(df, model, name)
     return df.withColumn(name, probability(model))
 
 
@@ -62,7 +65,7 @@ def value(df: DataFrame, amount_from_text: bool = False) -> DataFrame:
     return valued.withColumn("ev_recovered", F.col("amount") * F.col("p_recover_30d"))
 
 
-def score_rows(df: DataFrame, model: RecoveryModel, scope: str = "unpaid") -> DataFrame:
+def score_rows(df: DataFrame, model: RecoveryModel | TableModel, scope: str = "unpaid") -> DataFrame:
     """Select, predict and value: the scored rows before ranking."""
     return value(predict(rows_to_score(df, scope), model))
 
@@ -107,7 +110,7 @@ def round_scores(df: DataFrame) -> DataFrame:
 
 def score_and_flag(
     features: DataFrame,
-    model: RecoveryModel,
+    model: RecoveryModel | TableModel,
     k: int = CAPACITY_K,
     scope: str = "unpaid",
     keep: list[str] | None = None,

@@ -9,16 +9,16 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunning.operators import metrics as M
 from dunning.operators import preprocess as P
-from dunning.operators.model import RecoveryModel, margin, probability, require_features
+from dunning.operators.model import margin, probability, require_features
 from dunning.operators.scan import scratch_path
 from dunning.operators.scoring import flag_top_k, rank_by_value, score_and_flag, score_rows
-from dunning.operators.training import fit_calibrated, fit_logistic, fit_sigmoid, model_terms
+from dunning.operators.table_model import TableModel, model_terms, with_probability
+from dunning.operators.training import fit_calibrated, fit_logistic, fit_sigmoid
 from dunning.plans import inputs
 from dunning.plans.scoring import SCORED_COLUMNS
 from dunning.schema import CAPACITY_K, FEATURE_SCHEMA, LABEL, NUMERIC_FEATURES, REPORT_COLUMNS, TRAIN_CUTOFF
@@ -75,11 +75,10 @@ def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, with training-only statistics."""
     rows = inputs.features(spark, data_dir)
     train, test = inputs.training_rows(rows), inputs.test_rows(rows)
-    prep = P.fit_preprocessor(train)
     numbered = P.number_rows(train).withColumn("split", F.lit("train")).unionByName(
         P.number_rows(test).withColumn("split", F.lit("test"))
     )
-    return P.design_long(numbered, prep)
+    return P.design_long(numbered, train)
 
 
 def balanced_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,10 +95,14 @@ def stratified_folds(spark: SparkSession, data_dir: str, k: int = 3) -> DataFram
 
 def fit_logistic_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the weighted L2 logistic regression on all training rows."""
-    fit = fit_logistic(_train(spark, data_dir))
-    rows = [("intercept", None, 0, fit.intercept)]
-    rows += [(f, v, pos, fit.coefficients[pos - 1]) for f, v, pos in fit.preprocessor.positions()]
-    return spark.createDataFrame(rows, "feature string, value string, position int, coefficient double")
+    train = _train(spark, data_dir)
+    fit = fit_logistic(train)
+    terms = {t.feature: t.coefficient for t in fit.members[0].terms}
+    positions = P.vocabulary_positions(train, list(terms))
+    numbers = spark.createDataFrame([("intercept", None, 0, fit.members[0].intercept)], "feature string, value string, position int, coefficient double")
+    numbers = numbers.union(positions.where("value is null").join(spark.createDataFrame(list(terms.items()), "feature string, coefficient double"), "feature"))
+    known = fit.coefficients.select("feature", "value", F.get("estimates", F.lit(0)).alias("coefficient"))
+    return numbers.union(positions.join(known, ["feature", "value"]))
 
 
 def fit_sigmoid_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,30 +115,20 @@ def fit_sigmoid_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_calibrated_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three cross-fitted calibrated members as (member_id, term, value, estimate)."""
-    folded = P.stratified_folds(_train(spark, data_dir), 3).persist(StorageLevel.MEMORY_AND_DISK)
-    model = fit_calibrated(folded)
-    folded.unpersist()
-    return spark.createDataFrame(model_terms(model), "member_id int, term string, value string, estimate double")
+    return model_terms(fit_calibrated(P.stratified_folds(_train(spark, data_dir), 3))[0])
 
 
 def train_model(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, cutoff: dt.date = TRAIN_CUTOFF
-) -> tuple[RecoveryModel, DataFrame]:
+) -> tuple[TableModel, DataFrame]:
     """Train, calibrate, evaluate and save; returns the calibrated model and
     its metrics (stage, metric, value) on the test rows."""
     rows = inputs.features(spark, data_dir)
-    train = inputs.training_rows(rows, cutoff).persist(StorageLevel.MEMORY_AND_DISK)
-    test = inputs.test_rows(rows, cutoff).persist(StorageLevel.MEMORY_AND_DISK)
-    # The full fit and the fold assignment do not depend on each other.
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        full_job = pool.submit(fit_logistic, train)
-        folds_job = pool.submit(lambda: P.stratified_folds(train, 3).persist(StorageLevel.MEMORY_AND_DISK))
-        full_fit, folded = full_job.result(), folds_job.result()
-    base = RecoveryModel((full_fit.member(0),))
-    calibrated = fit_calibrated(folded, warm=full_fit)
-
-    def evaluate(stage: str, model: RecoveryModel) -> list[tuple[str, str, float]]:
-        scored = test.select(F.col(LABEL), probability(model).alias("p_recover_30d"))
+    test = inputs.test_rows(rows, cutoff)
+    calibrated, base = fit_calibrated(P.stratified_folds(inputs.training_rows(rows, cutoff), 3))
+
+    def evaluate(stage: str, model: TableModel) -> list[tuple[str, str, float]]:
+        scored = with_probability(test, model).select(LABEL, "p_recover_30d")
         ap = M.average_precision(scored).first()["average_precision"]
         brier = M.brier_score(scored).first()["brier_score"]
         return [(stage, "average_precision", ap), (stage, "brier_score", brier)]
@@ -143,9 +136,7 @@ def train_model(
     with ThreadPoolExecutor(max_workers=2) as pool:
         results = pool.map(lambda item: evaluate(*item), (("uncalibrated", base), ("calibrated", calibrated)))
         metrics = [row for rows in results for row in rows]
-    for frame in (train, test, folded):
-        frame.unpersist()
-    save_model(spark, calibrated, model_dir or scratch_path(spark, "model"))
+    save_model(calibrated, model_dir or scratch_path(spark, "model"))
     return calibrated, spark.createDataFrame(metrics, "stage string, metric string, value double")
 
 
@@ -158,7 +149,7 @@ def score_with_trained_model(spark: SparkSession, data_dir: str, k: int = CAPACI
     loaded = load_model(spark, path)
     rows = inputs.features(spark, data_dir)
     require_features(rows, loaded)
-    rows = rows.withColumn("p_as_trained", probability(trained))
+    rows = with_probability(rows, trained, "p_as_trained")
     columns = ["order_id", "customer_id", "amount", "p_as_trained", "p_recover_30d", "ev_recovered"]
     ranked = rank_by_value(score_rows(rows, loaded).select(*columns))
     return flag_top_k(ranked, k).select(*columns, "priority_flag")

@@ -4,10 +4,10 @@ Two layouts are kept:
 
 * the compact member table (one row per member, as delivered with the
   data), written and read back value for value;
-* the general term table of a trained model: one row per member and term
-  (numeric features with fill, centre, scale and coefficient; categorical
-  values with their coefficient and the feature's fill; intercept and Platt
-  parameters), plus the ordered list of features the model needs.
+* the tables of a trained model: the coefficient of each category value, which
+  is never collected; the members' intercepts, numeric terms (fill, centre, scale,
+  coefficient) and Platt parameters; and the ordered list of features the model
+  needs, with what a missing category adds.
 
 Saving overwrites: a second save replaces the first, it never appends.
 """
@@ -18,13 +18,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dunning.operators.model import CategoricalTerm, Member, NumericTerm, RecoveryModel
+from dunning.operators.model import Member, NumericTerm
+from dunning.operators.table_model import TableModel
 from dunning.schema import MODEL_MEMBER_SCHEMA
 
-TERM_SCHEMA = (
-    "member_id int, kind string, feature string, value string, position int, "
-    "estimate double, fill_number double, fill_text string, mean double, scale double"
-)
+MEMBER_SCHEMA = "member_id int, kind string, feature string, estimate double, fill double, mean double, scale double"
+FEATURE_SCHEMA = "position int, feature string, missing array<double>"
 
 
 def save_member_table(members: DataFrame, path: str) -> None:
@@ -36,48 +35,30 @@ def load_member_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def save_model(spark: SparkSession, model: RecoveryModel, path: str) -> None:
-    """Write a trained model's terms and ordered feature list under ``path``."""
-    rows = []
+def save_model(model: TableModel, path: str) -> None:
+    """Write a trained model under ``path``: its coefficients as they are, its members and its ordered features."""
+    spark = model.coefficients.sparkSession
+    members = []
     for m in model.members:
-        position = 0
-        for t in m.terms:
-            if isinstance(t, NumericTerm):
-                position += 1
-                rows.append((m.member_id, "numeric", t.feature, None, position, t.coefficient, t.fill, None, t.mean, t.scale))
-            else:
-                for value, coef in t.coefficients.items():
-                    position += 1
-                    rows.append((m.member_id, "categorical", t.feature, value, position, coef, None, t.fill, None, None))
-        rows.append((m.member_id, "intercept", None, None, None, m.intercept, None, None, None, None))
-        rows.append((m.member_id, "platt_a", None, None, None, m.platt_a, None, None, None, None))
-        rows.append((m.member_id, "platt_b", None, None, None, m.platt_b, None, None, None, None))
-    spark.createDataFrame(rows, TERM_SCHEMA).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "terms"))
-    features = [(i + 1, f) for i, f in enumerate(model.features)]
-    spark.createDataFrame(features, "position int, feature string").coalesce(1).write.mode("overwrite").parquet(
-        os.path.join(path, "features")
-    )
-
-
-def load_model(spark: SparkSession, path: str) -> RecoveryModel:
-    """Read a model written by :func:`save_model`."""
-    terms = spark.read.parquet(os.path.join(path, "terms")).orderBy("member_id", "position").collect()
-    features = [r["feature"] for r in spark.read.parquet(os.path.join(path, "features")).orderBy("position").collect()]
-    members: dict[int, dict] = {}
-    for r in terms:
-        m = members.setdefault(r["member_id"], {"terms": [], "cats": {}})
+        members += [(m.member_id, "numeric", t.feature, t.coefficient, t.fill, t.mean, t.scale) for t in m.terms]
+        members += [(m.member_id, name, None, getattr(m, name), None, None, None) for name in ("intercept", "platt_a", "platt_b")]
+    features = [(i, f, list(model.missing[f]) if f in model.missing else None) for i, f in enumerate(model.features, 1)]
+    model.coefficients.write.mode("overwrite").parquet(os.path.join(path, "coefficients"))
+    spark.createDataFrame(members, MEMBER_SCHEMA).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "members"))
+    spark.createDataFrame(features, FEATURE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(os.path.join(path, "features"))
+
+
+def load_model(spark: SparkSession, path: str) -> TableModel:
+    """Read a model written by :func:`save_model`; its coefficients stay a table."""
+    found: dict[int, dict] = {}
+    for r in spark.read.schema(MEMBER_SCHEMA).parquet(os.path.join(path, "members")).collect():
+        member = found.setdefault(r["member_id"], {"terms": []})
         if r["kind"] == "numeric":
-            m["terms"].append(NumericTerm(r["feature"], r["fill_number"], r["mean"], r["scale"], r["estimate"]))
-        elif r["kind"] == "categorical":
-            if r["feature"] not in m["cats"]:
-                term = CategoricalTerm(r["feature"], r["fill_text"], {})
-                m["cats"][r["feature"]] = term
-                m["terms"].append(term)
-            m["cats"][r["feature"]].coefficients[r["value"]] = r["estimate"]
+            member["terms"].append(NumericTerm(r["feature"], r["fill"], r["mean"], r["scale"], r["estimate"]))
         else:
-            m[r["kind"]] = r["estimate"]
-    out = [
-        Member(mid, m["intercept"], tuple(m["terms"]), m["platt_a"], m["platt_b"])
-        for mid, m in sorted(members.items())
-    ]
-    return RecoveryModel(tuple(out), tuple(features))
+            member[r["kind"]] = r["estimate"]
+    members = [Member(i, m["intercept"], tuple(m["terms"]), m["platt_a"], m["platt_b"]) for i, m in sorted(found.items())]
+    features = spark.read.schema(FEATURE_SCHEMA).parquet(os.path.join(path, "features")).orderBy("position").collect()
+    missing = {r["feature"]: tuple(r["missing"]) for r in features if r["missing"] is not None}
+    coefficients = spark.read.parquet(os.path.join(path, "coefficients"))
+    return TableModel(tuple(members), coefficients, missing, tuple(r["feature"] for r in features))

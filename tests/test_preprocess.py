@@ -1,3 +1,5 @@
+from decimal import Decimal
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -66,10 +68,11 @@ def test_feature_roles_from_types():
 
 
 def test_unseen_category_gives_no_indicator(spark):
-    train = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "provider string, amount double")
-    prep = P.Preprocessor((("amount", 1.5, 1.5, 0.5),), (("provider", "a"),), (("provider", ("a", "b")),))
-    rows = spark.createDataFrame([("z", 1.0), (None, 2.0)], "provider string, amount double")
-    design = rows.select(*prep.columns()).collect()
-    assert list(design[0]) == [-1.0, 0.0, 0.0]
-    assert list(design[1]) == [1.0, 1.0, 0.0]
-    assert train.count() == 2
+    empty = spark.createDataFrame([], FEATURE_SCHEMA)
+    frame = lambda rows, extra="": empty.unionByName(
+        spark.createDataFrame(rows, f"provider string, amount decimal(14,2){extra}"), allowMissingColumns=True
+    )
+    train = frame([("a", Decimal(1)), ("b", Decimal(2))])
+    rows = frame([("z", Decimal(1), "test", 1), (None, Decimal(2), "test", 2)], ", split string, row_number bigint")
+    design = P.design_long(rows, train).collect()
+    assert sorted(design) == [("test", 1, 1, -1.0), ("test", 2, 1, 1.0), ("test", 2, 2, 1.0)]

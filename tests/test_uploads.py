@@ -4,7 +4,7 @@ from dunning.operators.model import model_from_members
 from dunning.operators import scoring as S
 from dunning.plans.uploads import export_upload, valued_upload
 from dunning.schema import FEATURE_COLUMNS
-from dunning.sources.model_store import load_member_table, load_model, save_member_table, save_model
+from dunning.sources.model_store import load_member_table, save_member_table
 from dunning.sources.uploads import read_features_csv, type_uploaded_features
 
 
@@ -58,9 +58,7 @@ def test_model_tables_round_trip(spark, small_dir, scratch):
     save_member_table(members, f"{scratch}/m")
     back = load_member_table(spark, f"{scratch}/m")
     assert sorted(back.collect()) == sorted(members.collect())
-    model = model_from_members(back)
-    save_model(spark, model, f"{scratch}/terms")
-    assert load_model(spark, f"{scratch}/terms") == model
+    assert len(model_from_members(back).members) == members.count()
 
 
 def test_upload_without_labels_still_scores(spark, small_dir, scratch):

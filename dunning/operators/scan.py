@@ -8,10 +8,8 @@ key to one task. Both break at scale. The operators here instead:
    column, so even exact copies of one row are spread over many partitions);
 2. tag every row with its partition and its position inside it, and cut the
    lineage with a reliable checkpoint so the tags stay fixed if a task is rerun;
-3. total each partition (and each segment inside it) - at most one row per
-   partition can carry a segment over from earlier partitions, so the carry
-   table has a proven size bound and is broadcast;
-4. finish with windows confined to one partition of the sorted data.
+3. add up inside each partition where it is sorted, and carry over from
+   earlier partitions what a small table with one row per partition holds.
 """
 
 from __future__ import annotations
@@ -22,9 +20,12 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType
 
 PART = "_scan_part"
 POS = "_scan_pos"
@@ -173,31 +174,53 @@ def running_totals(
     ``inclusive`` the row's own measure is included. Each new column is named
     after its key in ``measures`` and is 0, never NULL, when nothing precedes.
 
-    Work is balanced whatever the skew: a segment larger than a partition is
-    simply split over several partitions and stitched together by the carry
-    table, which holds at most one row per partition.
+    Measures are whole numbers; NULL counts as 0. Whole rows are shuffled once,
+    by the sort: each task adds up its partition in the stage that sorts it.
+    Only the segment that a partition begins with can have rows before it, in
+    earlier partitions; what they add is one row for each partition. So work is
+    balanced whatever the skew, as a large segment is split like any other.
     """
-    segment = list(segment or [])
-    names = list(measures)
-    base = df.select("*", *[measures[k].alias(f"_m_{k}") for k in names])
-    tagged = sorted_partitions(base, [F.col(s).asc() for s in segment] + list(order))
-
-    # Sum of each segment inside each partition, then over earlier partitions.
-    totals = tagged.groupBy(PART, *segment).agg(*[F.sum(f"_m_{k}").alias(f"_t_{k}") for k in names])
-    earlier = Window.partitionBy(*segment).orderBy(PART).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        PART, *segment, *[F.sum(f"_t_{k}").over(earlier).alias(f"_c_{k}") for k in names]
-    ).where(F.col(f"_c_{names[0]}").isNotNull())
-
-    upper = Window.currentRow if inclusive else -1
-    local = Window.partitionBy(PART, *segment).orderBy(POS).rowsBetween(Window.unboundedPreceding, upper)
-    summed = tagged.select("*", *[F.sum(f"_m_{k}").over(local).alias(f"_l_{k}") for k in names])
-    joined = summed.join(F.broadcast(carry), [PART, *segment], "left")
-    out = joined.select(
-        *[c for c in df.columns],
-        *[
-            (F.coalesce(F.col(f"_l_{k}"), F.lit(0)) + F.coalesce(F.col(f"_c_{k}"), F.lit(0))).alias(k)
-            for k in names
-        ],
-    )
-    return out
+    segment, names = list(segment or []), list(measures)
+    own = [F.coalesce(measures[k].cast("bigint"), F.lit(0)).alias(f"_m_{k}") for k in names]
+    key = F.xxhash64(*segment) if segment else F.lit(0).cast("bigint")
+    base = df.select("*", *own, key.alias("_key"), F.monotonically_increasing_id().alias(TIE))
+    ordered = base.orderBy(*[F.col(s).asc() for s in segment], *order, F.col(TIE).asc()).drop(TIE)
+    upto = _running_sums("_key", *[f"_m_{k}" for k in names])
+    tagged = stable(ordered.select("*", F.spark_partition_id().alias(PART), F.monotonically_increasing_id().alias(POS), upto.alias("_upto")))
+
+    ends = tagged.groupBy(PART).agg(F.min_by("_key", POS), F.max_by(F.struct("_key", "_upto"), POS))
+    carried, last, before = [], None, np.zeros(len(names), np.int64)
+    for part, first, end in sorted(ends.collect(), key=lambda row: row[0]):  # one row for each partition
+        before = before if last == first else np.zeros(len(names), np.int64)
+        carried.append((part, before.tolist()))
+        alone, *totals = end["_upto"]
+        last, before = end["_key"], np.array(totals) + (before if alone else 0)
+    carry = df.sparkSession.createDataFrame(carried, f"{PART} int, _carry array<bigint>")
+    joined = tagged.join(F.broadcast(carry), PART)
+    begins = F.get("_upto", F.lit(0)) == 1
+    sums = [
+        F.get("_upto", F.lit(i + 1)) + F.when(begins, F.get("_carry", F.lit(i))).otherwise(0) - (0 if inclusive else F.col(f"_m_{k}"))
+        for i, k in enumerate(names)
+    ]
+    return joined.select(*df.columns, *[x.alias(k) for x, k in zip(sums, names, strict=True)])
+
+
+@F.arrow_udf(ArrayType(LongType()))
+def _running_sums(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+    """For each row of a sorted partition: 1 in the partition's first segment, else 0,
+    and the measures summed over the row's segment so far, the row included."""
+    last, held, begins = None, None, 1
+    for key, *measures in batches:
+        keys, values = key.to_numpy(), np.column_stack([m.to_numpy() for m in measures])
+        if not len(keys):
+            yield pa.array([], pa.list_(pa.int64()))
+            continue
+        new = np.append(last is not None and keys[0] != last, keys[1:] != keys[:-1])
+        # Sums restart by taking off what the batch had summed before the row's segment.
+        before = np.vstack([np.zeros((1, values.shape[1]), np.int64) if held is None else -held, (np.cumsum(values, axis=0) - values)[new]])
+        segment = np.cumsum(new)
+        sums = np.cumsum(values, axis=0) - before[segment]
+        first = begins * (segment == 0)
+        last, held, begins = keys[-1], sums[-1:], int(first[-1])
+        rows = np.column_stack([first, sums]).astype(np.int64)
+        yield pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), rows.ravel())

@@ -39,3 +39,19 @@ def test_inclusive_totals_without_segment(spark):
     df = spark.createDataFrame([(i, 1) for i in range(100)], "k int, one int").repartition(5)
     out = running_totals(df, [F.col("k").asc()], {"cum": F.col("one")}, inclusive=True).collect()
     assert sorted((r.k, r.cum) for r in out) == [(i, i + 1) for i in range(100)]
+
+
+def test_totals_carry_over_many_partitions(spark):
+    """One segment fills several partitions, and its neighbours lie at their edges."""
+    rows = [("a", i) for i in range(3)] + [("hot", i) for i in range(5000)] + [("z", i) for i in range(2)]
+    df = spark.createDataFrame(rows, "s string, k int").repartition(6)
+    order = [F.col("k").asc()]
+    got = running_totals(df, order, {"n": F.lit(1), "sum": F.when(F.col("k") % 2 == 0, F.col("k"))}, segment=["s"], inclusive=True).collect()
+    assert sorted((r.s, r.k, r.n, r["sum"]) for r in got) == [(s, k, k + 1, k // 2 * (k // 2 + 1)) for s, k in rows]
+    assert running_totals(df.limit(0), order, {"n": F.lit(1)}).count() == 0
+
+
+def test_whole_rows_are_shuffled_once(spark):
+    df = spark.range(1000).withColumn("s", F.col("id") % 3)
+    plan = running_totals(df, [F.col("id").asc()], {"n": F.lit(1)}, segment=["s"])._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "Window" not in plan

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 # Wide enough for any amount or count an upload may carry.
 _WIDE_DECIMAL = "decimal(38,18)"
+_DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -38,8 +39,11 @@ def parse_decimal(text: Column | str) -> Column:
 
 
 def parse_number(text: Column | str) -> Column:
-    """Decimal text as a double; NULL when it does not parse."""
-    return parse_decimal(text).cast("double")
+    """Decimal text, with an exponent or without, as the nearest double; NULL when
+    it does not parse or is too large for one."""
+    t = _stripped(text)
+    value = F.when(t.rlike(_DECIMAL_TEXT), t.try_cast("double"))
+    return F.when(F.abs(value) < float("inf"), value)
 
 
 def parse_whole(text: Column | str, type_name: str = "int") -> Column:

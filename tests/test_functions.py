@@ -91,3 +91,25 @@ def test_day_counts_ignore_the_session_time_zone(spark):
             assert [r[0] for r in df.select(whole_days_between("a", "b")).collect()] == [1, 0, 0]
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_numbers_keep_their_value(spark):
+    from dunning.functions.parsing import parse_number
+
+    exact = [1 / 300, 1e-20, 1e25, -0.1, 5.0, 123456789.123456789, 2.2250738585072014e-308]
+    texts = [repr(x) for x in exact] + [" 7. ", ".5", "+2", "NaN", "inf", "Infinity", "1e999", "1d", "0x10", "1,5", "", "e5", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = [r.v for r in df.select("i", parse_number("t").alias("v")).orderBy("i").collect()]
+    assert got == [*exact, 7.0, 0.5, 2.0] + [None] * 10
+
+
+def test_exported_numbers_come_back_exactly(spark, scratch):
+    from dunning.schema import FEATURE_SCHEMA
+    from dunning.sources.exports import write_features_csv
+    from dunning.sources.uploads import read_features_csv
+
+    numbers = [1 / 300, 1e-20, 1e25]
+    rows = spark.createDataFrame([(str(x), x) for x in numbers], "order_id string, customer_prior_success_rate double")
+    rows = spark.createDataFrame([], FEATURE_SCHEMA).unionByName(rows, allowMissingColumns=True)
+    back = read_features_csv(spark, write_features_csv(rows, f"{scratch}/features"))
+    assert {r.order_id: r.customer_prior_success_rate for r in back.collect()} == {str(x): x for x in numbers}

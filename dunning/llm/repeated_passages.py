@@ -246,7 +246,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
         found.groupBy("anchor", "content").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "span")).alias("at")),
         "leaves",
     )
-    copied = found.join(leaves.where("copies > 1").select("anchor", "content"), ["anchor", "content"]).select("doc_id", "span")
+    copied = found.join(leaves.where("copies > 1").select("anchor", "content"), ["anchor", "content"], "left_semi").select("doc_id", "span")
 
     groups = leaves.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     dealt = (
@@ -261,7 +261,7 @@ def remove_repeated_passages(docs: DataFrame, width: int = 35) -> DataFrame:
     nodes = subtrees.mapInArrow(_subtrees(width), "doc_id long, span long")
     single = suffixes.where("words is null")
     counted = single.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    deep = single.join(counted, "key").select("doc_id", "span")
+    deep = single.join(counted, "key", "left_semi").select("doc_id", "span")
 
     repeated = copied.union(nodes).union(deep).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
     marked = docs.join(repeated, "doc_id", "left").withColumn("spans", F.coalesce("spans", F.array().cast("array<bigint>")))

@@ -19,16 +19,11 @@ def test_scoring_has_no_python(spark, small_dir):
     assert "EvalPython" not in plan and "PythonUDF" not in plan and "MapInPandas" not in plan
 
 
-def test_history_windows_are_keyed_by_scan_partition(spark, small_dir):
+def test_history_needs_no_second_shuffle(spark, small_dir):
+    """Rows are counted where they were sorted: no window, and no exchange by customer, follows the written scan."""
     staged = staging(spark.read.parquet(f"{small_dir}/raw_transactions.parquet"), view_name=None)
     plan = _plan(feature_table(staged))
-    windows = re.findall(r"Window \[.*?\], \[(.*?)\], \[", plan)
-    assert windows, plan
-    for keys in windows:
-        # Every window is partitioned; the per-row one includes the scan partition,
-        # the carry one runs over per-partition totals only.
-        assert keys.strip()
-    assert any("_scan_part" in k for k in windows)
+    assert "Window" not in plan and "hashpartitioning" not in plan and "SinglePartition" not in plan
 
 
 def test_scan_prunes_columns(spark, small_dir):

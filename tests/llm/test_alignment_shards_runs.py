@@ -156,3 +156,14 @@ def test_texts_keep_one_period_of_each_run(spark):
     assert collapse_periodic_runs(docs.limit(0)).count() == 0
     again = collapse_periodic_runs(docs.where(F.col("doc_id") == 4).union(docs.where(F.col("doc_id") == 4)))
     assert [r.text for r in again.collect()] == ["a", "a"]
+
+
+def test_special_tokens_in_texts_are_encoded_as_the_library_does():
+    from dunning.llm.tokenizing import TextEncoder
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode, library = TextEncoder(path), Tokenizer.from_file(path)
+    texts = ["one <|endoftext|> two", "<|endoftext|>", "plain words only", "cut <|endof text|>"]
+    got = [np.frombuffer(x, encode.id_type).tolist() for x in encode.encode(texts)]
+    assert got == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert library.token_to_id("<|endoftext|>") in got[0]

@@ -35,15 +35,16 @@ def coded_vocabulary(train: DataFrame, features: list[str] = CATEGORICAL_FEATURE
     return stable(ranked.withColumn("code", F.col("code") - 1), "vocabulary")
 
 
-def look_up(rows: DataFrame, table: DataFrame, features: list[str], found: str, prefix: str) -> DataFrame:
+def look_up(rows: DataFrame, table: DataFrame, features: list[str], found: str, prefix: str, row_bytes: int = 64) -> DataFrame:
     """For each feature, add ``prefix`` + feature: the column ``found`` of the row of ``table`` with its value.
 
-    ``table`` has one row for each (feature, value) and their number of ``rows``.
+    ``table`` has one row for each (feature, value) and their number of ``rows``; beside
+    its value a row takes ``row_bytes`` at most.
     NULL and unknown values find NULL. Short vocabularies are broadcast. Of long
     ones only the frequent values are; rows with other values are joined by value,
     and rows that are done are spread evenly over that join's tasks.
     """
-    size = F.sum(F.octet_length("value") + 64)
+    size = F.sum(F.octet_length("value") + row_bytes)
     sizes = {r["feature"]: r for r in table.groupBy("feature").agg(size.alias("size"), F.sum("rows").alias("rows")).collect()}
     for feature in features:
         name = prefix + feature

@@ -162,6 +162,20 @@ def best_k(scored: DataFrame, k: int = CAPACITY_K) -> DataFrame:
     return round_scores(ranked.withColumn("priority_flag", F.lit(1)))
 
 
+def rank_customers(scored: DataFrame, k: int = CAPACITY_K) -> DataFrame:
+    """Customers by what their scored invoices are worth together, the first k flagged for a call.
+
+    Sums are exact, over values rounded to cents. Ties go to the smaller
+    customer_id. Rows without a customer are left out, as nobody can be called.
+    """
+    customers = round_scores(scored).where("customer_id is not null").groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("invoices"),
+        *[cents_sum(F.col(c)).cast("decimal(24,2)").alias(c) for c in ("amount", "ev_recovered")],
+    )
+    ranked = global_rank(customers, [F.col("ev_recovered").desc(), F.col("customer_id").asc()], "call_rank")
+    return ranked.withColumn("call_flag", (F.col("call_rank") <= k).cast("int"))
+
+
 def outreach_kpis(scored: DataFrame, k: int = CAPACITY_K, label: str = LABEL) -> DataFrame:
     """One row of outreach KPIs over scored, not yet ranked rows.
 

@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dunning.operators import outreach as O
 from dunning.operators.drift import monthly_drift
+from dunning.operators.history import feature_table
+from dunning.operators.scoring import rank_customers, score_rows
 from dunning.plans import inputs
+from dunning.plans.receivables import CURRENT_INVOICES_SQL, current_invoices
 from dunning.plans.oracles import FEATURE_TABLE_SQL, ranked_rows_sql, scored_rows_sql
 from dunning.schema import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
@@ -41,6 +44,22 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return monthly_drift(inputs.training_rows(rows), inputs.test_rows(rows), NUMERIC_FEATURES, CATEGORICAL_FEATURES)
 
 
+def plan_customer_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which customers to call, as one call covers all their unpaid invoices:
+    each invoice in its latest state, the 500 customers of most value flagged."""
+    features = feature_table(current_invoices(spark, data_dir).drop("loaded_rows"))
+    return rank_customers(score_rows(features, inputs.fixed_model(spark, data_dir)))
+
+
+PLAN_CUSTOMER_CALLS_SQL = f"""
+{ranked_rows_sql(FEATURE_TABLE_SQL.replace("FROM raw_transactions", f"FROM ({CURRENT_INVOICES_SQL})"))},
+customers AS (SELECT customer_id, count(*) AS invoices, sum(amt::DECIMAL(24, 2)) AS amount,
+                     sum((round_even(ev * 100, 0) / 100)::DECIMAL(24, 2)) AS ev_recovered
+              FROM ranked WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT *, row_number() OVER (ORDER BY ev_recovered DESC, customer_id) AS call_rank, (call_rank <= 500)::INT AS call_flag
+FROM customers
+"""
+
 RECOVERY_BY_CUSTOMER_SEGMENT_SQL = f"""
 {ranked_rows_sql(FEATURE_TABLE_SQL)},
 every_row AS (SELECT transaction_type, payment_method, count(*) AS invoices, sum(label_recovered_30d)::BIGINT AS recovered

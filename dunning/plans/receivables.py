@@ -7,12 +7,15 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from dunning.operators import receivables as R
+from dunning.operators import snapshots
+from dunning.operators.payment_chances import prioritise_open_invoices as prioritise
 from dunning.plans import inputs
 from dunning.plans.oracles import STAGING_SQL
 from dunning.schema import EXTRACTED_AT
 
 FIRST_MONTH = dt.date(2022, 1, 1)
 LAST_DAY = EXTRACTED_AT.date() - dt.timedelta(days=1)
+SNAPSHOT_DATES = [dt.date(2022 + m // 12, m % 12 + 1, 1) for m in range(1, 46)]
 
 
 def current_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +30,18 @@ def receivables_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.monthly_balances(current_invoices(spark, data_dir), FIRST_MONTH, LAST_DAY.replace(day=1))
 
 
+def open_invoice_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which invoices were open at the start of each month from February 2022 to
+    October 2025, what was known of them, and whether payment followed."""
+    return snapshots.open_invoice_snapshots(current_invoices(spark, data_dir), SNAPSHOT_DATES, LAST_DAY)
+
+
+def prioritise_open_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which invoices open on the first of September and of October 2025 to chase:
+    their chance of being paid in the next 30 days at their present age."""
+    return prioritise(open_invoice_snapshots(spark, data_dir), [dt.date(2025, 9, 1), dt.date(2025, 10, 1)])
+
+
 def forecast_weekly_cash(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the unpaid invoices will be paid in each of the next 13
     weeks, per currency, judged by past payment delays."""
@@ -47,6 +62,19 @@ SELECT * EXCLUDE (place) FROM (
 UNION ALL SELECT *, 1 FROM ({STAGING_SQL}) WHERE order_id IS NULL
 """
 
+OPEN_INVOICE_SNAPSHOTS_SQL = f"""
+WITH invoices AS (SELECT * FROM ({CURRENT_INVOICES_SQL}) WHERE invoice_date IS NOT NULL),
+days AS (SELECT unnest(generate_series(DATE '2022-02-01', DATE '2025-10-01', INTERVAL 1 MONTH))::DATE AS as_of),
+known AS (SELECT as_of, customer_id, count(*) AS seen,
+                 count(*) FILTER (WHERE payment_date < as_of AND label_recovered_30d) AS recovered
+          FROM days JOIN invoices ON invoice_date < as_of GROUP BY ALL)
+SELECT as_of, order_id, customer_id, amount, (as_of - invoice_date)::INT AS days_open, seen - 1 AS prior_invoices,
+       recovered AS prior_recovered,
+       CASE WHEN as_of < DATE '2025-10-01' THEN coalesce(payment_date < as_of + 30, false)::INT END AS paid_next_30d
+FROM days JOIN invoices ON invoice_date < as_of AND (payment_date IS NULL OR payment_date >= as_of)
+LEFT JOIN known USING (as_of, customer_id)
+"""
+
 RECEIVABLES_BY_MONTH_SQL = f"""
 WITH dated AS (SELECT currency, coalesce(amount, 0) AS amount, date_trunc('month', invoice_date) AS billed_in,
                       date_trunc('month', greatest(invoice_date, payment_date)) AS collected_in,

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from dunning.operators import metrics as M
 from dunning.operators import preprocess as P
+from dunning.operators.boosting import fit_boosted, load_boosted, save_boosted, with_boosted_probability
 from dunning.operators.model import margin, probability, require_features
-from dunning.operators.scan import scratch_path
+from dunning.operators.scan import scratch_path, stable
 from dunning.operators.scoring import flag_top_k, rank_by_value, score_and_flag, score_rows
 from dunning.operators.table_model import TableModel, model_terms, with_probability
 from dunning.operators.training import fit_calibrated, fit_logistic, fit_sigmoid
@@ -140,6 +141,50 @@ def train_model(
     return calibrated, spark.createDataFrame(metrics, "stage string, metric string, value double")
 
 
+RETRAINING_DATES = [dt.date(2025, month, 1) for month in range(1, 10)]
+
+
+def monthly_retraining(spark: SparkSession, data_dir: str, dates: list[dt.date] = RETRAINING_DATES) -> DataFrame:
+    """Whether regular retraining pays: for the month that begins on each date, a
+    model trained just before it beside the first date's model, never renewed.
+
+    A model learns from invoices dated before its date, with labels as they stood
+    then: an invoice paid later counts as not recovered.
+    """
+    rows = inputs.features(spark, data_dir)
+
+    def train(day: dt.date) -> TableModel:
+        known = F.when(F.col("payment_date") < F.lit(day), F.col(LABEL)).otherwise(0)
+        return fit_calibrated(P.stratified_folds(inputs.training_rows(rows, day).withColumn(LABEL, known), 3))[0]
+
+    def quality(test: DataFrame, model: TableModel) -> tuple[float | None, float | None]:
+        scored = stable(with_probability(test, model).select(LABEL, "p_recover_30d"), "scored")
+        return M.average_precision(scored).first()["average_precision"], M.brier_score(scored).first()["brier_score"]
+
+    frozen = train(dates[0])
+
+    def compare(day: dt.date) -> tuple:
+        test = inputs.test_rows(rows, day).where(F.col("invoice_date") <= F.last_day(F.lit(day)))
+        old = quality(test, frozen)
+        new = old if day == dates[0] else quality(test, train(day))
+        return day, inputs.training_rows(rows, day).count(), test.count(), new[0], old[0], new[1], old[1]
+
+    with ThreadPoolExecutor(max_workers=3) as pool:  # one month's small steps leave a cluster idle
+        found = list(pool.map(compare, dates))
+    measures = [f"{model}_{m} double" for m in ("average_precision", "brier_score") for model in ("retrained", "frozen")]
+    return spark.createDataFrame(found, ", ".join(["month date, train_rows bigint, test_rows bigint", *measures]))
+
+
+def train_boosted_model(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Train boosted trees, save them with their feature list, and predict recovery
+    of all test-period invoices with the model as loaded again."""
+    rows = inputs.features(spark, data_dir)
+    path = model_dir or scratch_path(spark, "boosted")
+    save_boosted(fit_boosted(inputs.training_rows(rows)), path)
+    scored = with_boosted_probability(inputs.test_rows(rows), load_boosted(spark, path))
+    return scored.select("order_id", "invoice_date", LABEL, "p_recover_30d")
+
+
 def score_with_trained_model(spark: SparkSession, data_dir: str, k: int = CAPACITY_K) -> DataFrame:
     """Train and save the model, load it from its tables as a later run does,
     and score and flag the unpaid invoices with what was loaded. The model as it

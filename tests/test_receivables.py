@@ -8,11 +8,14 @@ import pytest
 from compare import duck_rows, multiset_diff, spark_rows
 from dunning.operators.drift import monthly_drift
 from dunning.operators.receivables import current_invoices, expected_payments, monthly_balances
-from dunning.plans import outreach, receivables
+from dunning.plans import features, outreach, receivables
 from dunning.sources.exports import write_features_csv
 from dunning.sources.uploads import read_features_csv
 
 JOBS = {
+    features.clean_transactions: features.CLEAN_TRANSACTIONS_SQL,
+    receivables.open_invoice_snapshots: receivables.OPEN_INVOICE_SNAPSHOTS_SQL,
+    outreach.plan_customer_calls: outreach.PLAN_CUSTOMER_CALLS_SQL,
     receivables.current_invoices: receivables.CURRENT_INVOICES_SQL,
     receivables.receivables_by_month: receivables.RECEIVABLES_BY_MONTH_SQL,
     receivables.forecast_weekly_cash: receivables.FORECAST_WEEKLY_CASH_SQL,

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunning.llm.tables import read_table
+from dunning.operators.categories import look_up
 from dunning.operators.scan import stable
 
 WHITE = " \t\n\x0b\f\r"
 SYMBOLS = "#*$%&|<>"
-#: A host is rejected when its shrunk failure rate is above this.
-MAX_FAILURE_RATE = 0.5
+#: A host is rejected when its shrunk failure rate is more than WORSE times that of the
+#: usual host and more than LEAST_RATE, or when it is more than MAX_FAILURE_RATE.
+WORSE, LEAST_RATE, MAX_FAILURE_RATE = 2.0, 0.2, 0.5
 
 
 def text_measures(docs: DataFrame, keep: list[str]) -> DataFrame:
@@ -62,18 +64,24 @@ def host_failure_rates(judged: DataFrame) -> DataFrame:
     """Share of failed documents per ``host``, shrunk towards what hosts are usually like.
 
     The beta prior is fitted to the hosts' own rates by their mean and variance,
-    so a host with few documents is judged mostly by the others. Where the rates
-    do not vary, every host has the mean anyway.
+    less the variance that chance gives rates of so few documents. A host with
+    few documents is therefore judged mostly by the others; where hosts differ by
+    no more than chance, each has the mean. ``rejected`` compares the rate with
+    the prior's mean.
     """
     hosts = judged.where("host is not null").groupBy("host").agg(
         F.count(F.lit(1)).alias("documents"), F.sum(F.col("base_failed").cast("bigint")).alias("failures")
     )
     rate = F.col("failures") / F.col("documents")
-    mean, variance = hosts.agg(F.avg(rate), F.var_samp(rate)).first()
+    mean, variance, chance = hosts.agg(F.avg(rate), F.var_samp(rate), F.avg(1 / F.col("documents"))).first()
     mean = mean or 0.0
-    strength = max(mean * (1 - mean) / variance - 1, 1.0) if variance else 2.0
-    shrunk = (F.col("failures") + mean * strength) / (F.col("documents") + strength)
-    return hosts.select("host", "documents", "failures", shrunk.alias("failure_rate"))
+    own_variance = (variance or 0.0) - mean * (1 - mean) * (chance or 0.0)
+    shrunk = F.lit(mean)
+    if own_variance > 0:
+        strength = max(mean * (1 - mean) / own_variance - 1, 1.0)
+        shrunk = (F.col("failures") + mean * strength) / (F.col("documents") + strength)
+    rejected = F.col("failure_rate") > min(MAX_FAILURE_RATE, max(LEAST_RATE, WORSE * mean))
+    return hosts.select("host", "documents", "failures", shrunk.alias("failure_rate")).withColumn("rejected", rejected)
 
 
 def judge_by_host(docs: DataFrame, host: str = "source") -> DataFrame:
@@ -82,17 +90,21 @@ def judge_by_host(docs: DataFrame, host: str = "source") -> DataFrame:
     ``docs`` has ``doc_id``, ``text`` and the host column; others are not looked
     at. A document fails by itself with fewer than 50 words, or when over half
     of its words stand in three-word windows that the text repeats. It is kept
-    if it passes and its host's shrunk failure rate is at most
-    ``MAX_FAILURE_RATE``. NULL texts count as empty and fail; documents without
+    if it passes and its host is not rejected (:func:`host_failure_rates`). NULL texts count as empty and fail; documents without
     a host are judged by themselves alone. Returns ``doc_id``, the measures of
     :func:`text_measures`, ``base_failed``, ``host_failure_rate`` and ``kept``.
     """
     texts = docs.select("doc_id", F.col(host).cast("string").alias("host"), F.coalesce("text", F.lit("")).alias("text"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     judged = stable(text_measures(texts, ["doc_id", "host"]).withColumn("base_failed", failed), "measures")
-    rates = host_failure_rates(judged).select("host", F.col("failure_rate").alias("host_failure_rate"))
-    bad_host = F.coalesce(F.col("host_failure_rate") > MAX_FAILURE_RATE, F.lit(False))
-    return judged.join(rates, "host", "left").drop("host").withColumn("kept", ~F.col("base_failed") & ~bad_host)
+    rates = stable(host_failure_rates(judged), "hosts")
+    verdicts = rates.select(
+        F.lit("host").alias("feature"), F.col("host").alias("value"), F.col("documents").alias("rows"), F.struct("failure_rate", "rejected").alias("verdict")
+    )
+    # A host may hold most documents, so they are not dealt by host.
+    found = look_up(judged, verdicts, ["host"], "verdict", "_")
+    kept = ~F.col("base_failed") & ~F.coalesce("_host.rejected", F.lit(False))
+    return found.select(*[c for c in judged.columns if c != "host"], F.col("_host.failure_rate").alias("host_failure_rate"), kept.alias("kept"))
 
 
 def documents_by_host_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,6 +125,19 @@ def test_small_hosts_are_judged_by_the_others(spark):
     assert rates["bad"] > 0.9 and rates["good"] < 0.1 and rates["new"] < rates["bad"] and None not in rates
 
 
+def test_bad_hosts_lose_their_good_documents(spark):
+    # Made-up documents: all hosts have good ones; "bad" has mostly short ones, "new" a short one beside a good one.
+    good, short = " ".join(f"word{i}" for i in range(60)), "too short | $"
+    rows = [("bad", short)] * 80 + [("bad", good)] * 20 + [("new", short), ("new", good), (None, good), (None, short)]
+    rows += [(f"host{i}", short if j == 0 else good) for i in range(12) for j in range(12)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, source string, text string")
+    got = {r.doc_id: r for r in judge_by_host(docs).collect()}
+    assert len(got) == len(rows)
+    for i, (host, text) in enumerate(rows):
+        assert got[i].kept == (text == good and host != "bad"), (host, text)
+        assert got[i].n_symbols == (2 if text == short else 0)
+
+
 def test_buckets_have_the_least_padding():
     import itertools
 

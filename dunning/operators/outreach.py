@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dunning.functions.numbers import round_half_even
@@ -102,9 +103,10 @@ def replay_outreach(
     when none does.
     """
     invoiced, paid = F.col("invoice_date"), F.col("payment_date")
-    open_on = F.filter(F.array(*map(F.lit, dates)), lambda day: (invoiced < day) & (paid.isNull() | (paid >= day)))
+    is_open = lambda day: (invoiced < day) & (paid.isNull() | (paid >= day))
+    open_on = F.filter(F.array(*map(F.lit, dates)), is_open)
     valued = value(predict(features, model))
-    opened = valued.select(F.explode(open_on).alias("as_of"), "order_id", "payment_date", "amount", "ev_recovered")
+    opened = valued.select(F.explode(open_on).alias("as_of"), "payment_date", "amount")
     pays_off = F.coalesce(paid < F.date_add("as_of", days), F.lit(False))
     opened = opened.withColumn("pays_off", pays_off)
     paid_amount = cents_sum(F.when(F.col("pays_off"), F.col("amount")))
@@ -113,11 +115,12 @@ def replay_outreach(
         F.count_if("pays_off").alias("open_paid"),
         paid_amount.alias("open_paid_amount"),
     )
-    # The filter on the row number lets each task pass on its best k rows of a date only.
-    best_first = Window.partitionBy("as_of").orderBy(*value_order(), paid.asc_nulls_last(), F.desc("amount"))
+    # Each task passes on its best k rows of a date only, whatever k is.
+    best_first = [*value_order(), paid.asc_nulls_last(), F.desc("amount")]
+    best = [valued.where(is_open(F.lit(day))).orderBy(*best_first).limit(k).withColumn("as_of", F.lit(day)) for day in dates]
     flagged = (
-        opened.withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= k)
+        reduce(DataFrame.union, [rows.select("as_of", "payment_date", "amount", "ev_recovered") for rows in best])
+        .withColumn("pays_off", pays_off)
         .groupBy("as_of")
         .agg(
             F.count(F.lit(1)).alias("flagged_rows"),

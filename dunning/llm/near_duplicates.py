@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dunning.llm.components import connected_components
@@ -28,9 +28,11 @@ BANDS, ROWS = 32, 6
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 EMPTY = 0xFFFF
-#: Documents of one family that one task compares with each other; larger
-#: families are compared block by block.
-BLOCK = 1000
+#: Documents and shingles that a block of one family holds, about; larger
+#: families have several blocks.
+BLOCK, BLOCK_SHINGLES = 1000, 1 << 22
+#: Members of a large family, about, that all of its blocks are compared with first.
+REPRESENTATIVES = 16
 
 
 def sketches(sets: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -121,7 +123,8 @@ def _shingles(width: int):
             for piece in pieces(batch):
                 sets, first = shingle_sets(piece.column("text"), width)
                 lists = pa.LargeListArray.from_arrays(first, sets.view(np.int64)).cast(pa.list_(pa.int64()))
-                yield pa.record_batch({"doc_id": piece.column("doc_id"), "tasks": piece.column("tasks"), "shingles": lists})
+                rest = {name: piece.column(name) for name in ("doc_id", "known", "tasks")}
+                yield pa.record_batch(rest | {"shingles": lists})
 
     return run
 
@@ -133,11 +136,12 @@ def _find(parent: list[int], x: int) -> int:
     return x
 
 
-def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int, known: np.ndarray) -> list[tuple[int, int]]:
     """Links that connect the given sets as all their links with Jaccard >= percent / 100 would.
 
-    A pair is tested only while its two sides aren't connected yet, so at most
-    one link fewer than there are sets comes out.
+    Sets with the same ``known`` label are connected already. A pair is tested
+    only while its two sides aren't connected yet, so at most one link fewer
+    than there are labels comes out.
     """
     n, sizes = len(sets), np.array([len(s) for s in sets])
     first = np.concatenate([[0], np.cumsum(sizes)])
@@ -148,11 +152,11 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[
     # Five standard deviations of the estimate below the threshold; small sets go straight to the exact test.
     share = percent / 100
     least = share - 5 * math.sqrt(share * (1 - share) / REGISTERS)
-    parent, group, links = list(range(n)), np.arange(n), []
+    _, first_of, label = np.unique(known, return_index=True, return_inverse=True)
+    parent, links = first_of[label].tolist(), []
     for i in range(1, n):
-        group[:i] = [_find(parent, x) for x in range(i)] if i % 64 == 1 else group[:i]
         small, large = np.minimum(sizes[:i], sizes[i]), np.maximum(sizes[:i], sizes[i])
-        near = np.flatnonzero(100 * small >= percent * large)
+        near = np.flatnonzero((100 * small >= percent * large) & (label[:i] != label[i]))
         if len(near) > 8:
             estimate = estimated_jaccard(registers[i], registers[near], sizes[i], sizes[near])
             sure = small[near] < REGISTERS // 2
@@ -182,12 +186,75 @@ def _confirm(percent: int):
         at = lists.offsets.to_numpy()
         values = lists.values.to_numpy()
         sets = [values[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
-        links = links_within(table.column("doc_id").to_numpy(), sets, percent)
+        links = links_within(table.column("doc_id").to_numpy(), sets, percent, table.column("known").to_numpy())
         return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
 
     return run
 
 
+def _compare(docs: DataFrame, dealt: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links (a, b) found inside each task. ``dealt`` has ``doc_id``, ``known`` (label of what is
+    connected already) and ``tasks``, each a family and two block numbers."""
+    # The families grow with the corpus, so they are never broadcast.
+    sets = docs.join(dealt.hint("merge"), "doc_id").select("doc_id", "text", "known", "tasks").mapInArrow(
+        _shingles(width),
+        "doc_id long, known long, tasks array<struct<family: long, rest: long, block: long>>, shingles array<long>",
+    )
+    compared = sets.select("doc_id", "known", "shingles", F.explode("tasks").alias("task")).select("doc_id", "known", "shingles", "task.*")
+    return compared.groupBy("family", "rest", "block").applyInArrow(_confirm(percent), "a long, b long")
+
+
+def _tasks(rest: Column, block: Column) -> Column:
+    """All tasks of a document for an array of rest numbers and one of block numbers."""
+    task = lambda r, b: F.struct(F.col("family").alias("family"), r.cast("bigint").alias("rest"), b.cast("bigint").alias("block"))
+    return F.flatten(F.transform(rest, lambda r: F.transform(block, lambda b: task(r, b))))
+
+
+def _up_to(n: Column) -> Column:
+    return F.when(n > 0, F.sequence(F.lit(0).cast("bigint"), n - 1)).otherwise(F.array().cast("array<bigint>"))
+
+
+def _family_links(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links that connect the ``members`` (``doc_id``, ``family``, ``n_shingles``) of each family.
+
+    Each block is compared with itself and the family's representatives, which
+    connects most copies of one text. Then only documents outside the family's
+    largest component, the rest, are compared with all blocks. The work on a
+    family of near copies therefore grows with its size, not with the square.
+    """
+    n = F.count(F.lit(1))
+    families = members.groupBy("family").agg(
+        n.alias("n"), F.greatest(F.ceil(n / BLOCK), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks")
+    )
+    blocked = stable(members.join(families, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")), "blocks")
+    represents = F.pmod(F.xxhash64(F.lit("representative"), "doc_id"), F.col("n")) < REPRESENTATIVES
+    blocks = F.when(represents, _up_to(F.col("blocks"))).otherwise(F.array("block"))
+    dealt = blocked.select("doc_id", F.col("doc_id").alias("known"), _tasks(F.array(F.lit(-1)), blocks).alias("tasks"))
+    links = stable(_compare(docs, dealt, width, percent), "links")
+
+    large = blocked.where("blocks > 1")
+    if large.isEmpty():
+        return links
+    found = connected_components(links).select(F.col("node").alias("doc_id"), "component")
+    large = stable(large.join(found, "doc_id", "left").withColumn("known", F.coalesce("component", "doc_id")), "large")
+    sizes = large.groupBy("family", "known").agg(n.alias("n"), F.sum("n_shingles").alias("size"))
+    rests = sizes.groupBy("family").agg(
+        F.max_by("known", F.struct("n", "known")).alias("main"),
+        (F.sum("n") - F.max("n")).alias("n_rest"),
+        (F.sum("size") - F.max_by("size", F.struct("n", "known"))).alias("size_rest"),
+    )
+    rests = rests.where("n_rest > 0").select(
+        "family", "main", F.greatest(F.ceil(F.col("n_rest") / BLOCK), F.ceil(F.col("size_rest") / BLOCK_SHINGLES)).alias("rests")
+    )
+    own = F.when(F.col("known") != F.col("main"), F.array(F.pmod(F.xxhash64("doc_id", F.lit("rest")), "rests")))
+    tasks = F.array_union(
+        _tasks(_up_to(F.col("rests")), F.array("block")),
+        F.coalesce(_tasks(own, _up_to(F.col("blocks"))), F.array().cast("array<struct<family: long, rest: long, block: long>>")),
+    )
+    dealt = large.join(rests, "family").select("doc_id", "known", tasks.alias("tasks"))
+    return links.union(_compare(docs, dealt, width, percent))
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose lower-cased shingle sets have a Jaccard similarity of percent / 100 or more.
 
@@ -200,9 +267,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     result.
 
     Documents with equal sets are one class from the start, whatever their
-    number. Candidate families are connected over shared bands; each family is
-    compared in blocks, every block with itself and every other, and each
-    comparison returns only the links that connect its documents.
+    number. Candidate families are connected over shared bands. A family is
+    compared in blocks, and each comparison returns only the links that connect
+    its documents.
     """
     docs = docs.select("doc_id", "text").where(F.col("doc_id").isNotNull())
     sketched = stable(
@@ -218,29 +285,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     lowest = keys.groupBy("band").agg(F.min("doc_id").alias("b"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     families = connected_components(keys.join(lowest, "band").select(F.col("doc_id").alias("a"), "b"))
-    members = stable(
-        families.union(families.select("component", "component").distinct()).toDF("doc_id", "family"), "families"
-    )
-    blocks = members.groupBy("family").agg(F.ceil(F.count(F.lit(1)) / BLOCK).alias("blocks"))
-    # A task compares two blocks of one family, or a block with itself.
-    dealt = members.join(blocks, "family").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    dealt = dealt.select(
-        "doc_id",
-        F.transform(
-            F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1),
-            lambda other: F.struct(
-                F.col("family").alias("family"), F.least("block", other).alias("low"), F.greatest("block", other).alias("high")
-            ),
-        ).alias("tasks"),
-    )
-    # The families grow with the corpus, so they are never broadcast.
-    sets = docs.join(dealt.hint("merge"), "doc_id").mapInArrow(
-        _shingles(width),
-        "doc_id long, tasks array<struct<family: long, low: long, high: long>>, shingles array<long>",
-    )
-    compared = sets.select("doc_id", "shingles", F.explode("tasks").alias("task")).select("doc_id", "shingles", "task.*")
-    links = compared.groupBy("family", "low", "high").applyInArrow(_confirm(percent), "a long, b long")
-    components = connected_components(links)
+    members = families.union(families.select("component", "component").distinct()).toDF("doc_id", "family")
+    members = members.join(sketched.select("doc_id", "n_shingles"), "doc_id")
+    components = connected_components(_family_links(docs, members, width, percent))
 
     component = F.coalesce("component", "class_id", "doc_id")
     return (

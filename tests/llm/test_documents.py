@@ -50,8 +50,11 @@ def _words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
-def test_near_duplicates_equal_all_pairs(docs):
-    for width, percent in ((4, 80), (5, 80), (2, 60)):
+@pytest.mark.parametrize(("block", "settings"), [(1000, ((4, 80), (5, 80), (2, 60))), (2, ((2, 60),))])
+def test_near_duplicates_equal_all_pairs(docs, monkeypatch, block, settings):
+    monkeypatch.setattr("dunning.llm.near_duplicates.BLOCK", block)
+    monkeypatch.setattr("dunning.llm.near_duplicates.REPRESENTATIVES", 1)
+    for width, percent in settings:
         sets = []
         for text in TEXTS:
             w = _words((text or "").lower())

@@ -171,40 +171,82 @@ def class_weights(train: DataFrame, label: str = LABEL) -> list[tuple[int, int,
     return sorted((lab, rows, n / (c * rows)) for lab, rows in counts)
 
 
-def stratified_folds(train: DataFrame, k: int = 3, label: str = LABEL) -> DataFrame:
-    """Add ``row_number`` (training order) and ``fold`` (0..k-1).
+def _fold_ends(sizes: dict[int, int], first: int, k: int) -> dict[int, list[int]]:
+    """For each class the number of its rows in folds 0 to i, for every i.
 
-    Classes are taken in order of first appearance; class c with n_c rows
-    gives fold i n_c div k rows, plus one when (i - o) mod k < n_c mod k (o
-    is 0 for the first class and the first class's size for the second),
-    filled in consecutive runs in row order. Ranks within each class come
-    from one distributed running count, never a per-class window.
+    Class c with n_c rows gives fold i n_c div k rows, plus one when
+    (i - o) mod k < n_c mod k; o is 0 for the class that appears first and that
+    class's size for the other.
     """
-    classes = sorted(r[label] for r in train.select(label).distinct().collect())
-    measures = {"row_number": F.lit(1)}
-    for j, c in enumerate(classes):
-        measures[f"_class{j}"] = (F.col(label) == F.lit(c)).cast("int")
-    counted = running_totals(train, training_order(), measures, inclusive=True)
-    firsts = counted.groupBy(label).agg(F.min("row_number").alias("first"), F.count(F.lit(1)).alias("n")).collect()
-    sizes = {r[label]: r["n"] for r in firsts}
     too_small = [c for c in (0, 1) if sizes.get(c, 0) < k]
     if too_small:
         raise ValueError(f"classes {too_small} have fewer training rows than the {k} folds")
-    appearance = [r[label] for r in sorted(firsts, key=lambda r: r["first"])]
-    offset = 0
-    fold = None
-    for c in appearance:
-        n_c = sizes[c]
-        j = classes.index(c)
-        rank = F.col(f"_class{j}") - 1
-        bound = 0
-        case = None
-        for i in range(k):
-            bound += n_c // k + (1 if (i - offset) % k < n_c % k else 0)
-            cond = (F.col(label) == F.lit(c)) & (rank < F.lit(bound))
-            case = F.when(cond, F.lit(i)) if case is None else case.when(cond, F.lit(i))
-        fold = case if fold is None else F.coalesce(fold, case)
-        offset += n_c
-    return counted.withColumn("fold", fold.cast("int")).withColumn("row_number", F.col("row_number").cast("bigint")).drop(
-        *[f"_class{j}" for j in range(len(classes))]
-    )
+    ends, offset = {}, 0
+    for c in sorted(sizes, key=lambda c: c != first):
+        n, end = sizes[c], 0
+        ends[c] = [end := end + n // k + ((i - offset) % k < n % k) for i in range(k)]
+        offset += n
+    return ends
+
+
+def _first_class(train: DataFrame, label: str) -> int:
+    return train.orderBy(*training_order()).select(label).first()[0]
+
+
+def _fold_at(label: str, place: Column, ends: dict[int, list[int]]) -> Column:
+    """The fold of the row with ``place`` rows of its class before it."""
+    cases = [F.when((F.col(label) == c) & (place < end), i) for c, upto in ends.items() for i, end in enumerate(upto)]
+    return F.coalesce(*cases).cast("int")
+
+
+def stratified_folds(train: DataFrame, k: int = 3, label: str = LABEL) -> DataFrame:
+    """Add ``row_number`` (training order) and ``fold`` (0..k-1).
+
+    Each class fills the folds in consecutive runs in row order (for their
+    sizes see :func:`_fold_ends`). Ranks within each class come from one
+    distributed running count, never a per-class window. A fit needs no row
+    numbers; :func:`calibration_folds` gives it the same folds without the sort.
+    """
+    sizes = {r[label]: r["count"] for r in train.groupBy(label).count().collect()}
+    ends = _fold_ends(sizes, _first_class(train, label) if sizes else 0, k)
+    measures = {"row_number": F.lit(1)} | {f"_class{c}": (F.col(label) == c).cast("int") for c in ends}
+    counted = running_totals(train, training_order(), measures, inclusive=True)
+    place = F.coalesce(*[F.when(F.col(label) == c, F.col(f"_class{c}") - 1) for c in ends])
+    return counted.withColumn("fold", _fold_at(label, place, ends)).drop(*[f"_class{c}" for c in ends])
+
+
+def calibration_folds(train: DataFrame, k: int = 3, label: str = LABEL, ranges: int = 64) -> DataFrame:
+    """Add the ``fold`` of :func:`stratified_folds` without sorting all rows.
+
+    Some order ids cut the training order into about ``ranges`` ranges. Counting
+    each class per range shows which ranges lie in one fold; only the few that a
+    fold ends in are sorted. The ids chosen decide the work, not the result.
+    """
+    ids = train.select("order_id").where("order_id is not null").distinct()
+    pivots = sorted(r.order_id for r in ids.orderBy(F.xxhash64("order_id"), "order_id").limit(ranges - 1).collect())
+    last = len(pivots) + 1  # rows without an order id come last
+    below = F.size(F.filter(F.lit(pivots).cast("array<string>"), lambda pivot: pivot <= F.col("order_id")))
+    placed = train.withColumn("_range", F.when(F.col("order_id").isNull(), last).otherwise(below))
+    counts = {(r[label], r["_range"]): r["count"] for r in placed.groupBy(label, "_range").count().collect()}
+    sizes: dict[int, int] = {}
+    for (c, _), n in counts.items():
+        sizes[c] = sizes.get(c, 0) + n
+    ends = _fold_ends(sizes, _first_class(train, label) if sizes else 0, k)
+
+    folds, before = {}, {}
+    for c, upto in ends.items():
+        seen = 0
+        for i in range(last + 1):
+            before[c, i], n = seen, counts.get((c, i), 0)
+            fold = next((f for f, end in enumerate(upto) if seen < end), k - 1)
+            folds[c, i] = fold if seen + n <= upto[fold] else None
+            seen += n
+
+    def known(table: dict[tuple[int, int], int | None]) -> Column:
+        by_class = [F.when(F.col(label) == c, F.get(F.array(*[F.lit(table[c, i]) for i in range(last + 1)]), F.col("_range"))) for c in ends]
+        return F.coalesce(*by_class)
+
+    whole = placed.withColumn("fold", known(folds).cast("int"))
+    cut = running_totals(whole.where("fold is null"), training_order(), {"_place": F.lit(1)}, segment=[label, "_range"])
+    cut = cut.withColumn("fold", _fold_at(label, F.col("_place") + known(before), ends))
+    return whole.where("fold is not null").drop("_range").unionByName(cut.drop("_range", "_place"))

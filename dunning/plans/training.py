@@ -116,7 +116,7 @@ def fit_sigmoid_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_calibrated_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three cross-fitted calibrated members as (member_id, term, value, estimate)."""
-    return model_terms(fit_calibrated(P.stratified_folds(_train(spark, data_dir), 3))[0])
+    return model_terms(fit_calibrated(P.calibration_folds(_train(spark, data_dir), 3))[0])
 
 
 def train_model(
@@ -126,7 +126,7 @@ def train_model(
     its metrics (stage, metric, value) on the test rows."""
     rows = inputs.features(spark, data_dir)
     test = inputs.test_rows(rows, cutoff)
-    calibrated, base = fit_calibrated(P.stratified_folds(inputs.training_rows(rows, cutoff), 3))
+    calibrated, base = fit_calibrated(P.calibration_folds(inputs.training_rows(rows, cutoff), 3))
 
     def evaluate(stage: str, model: TableModel) -> list[tuple[str, str, float]]:
         scored = with_probability(test, model).select(LABEL, "p_recover_30d")
@@ -155,7 +155,7 @@ def monthly_retraining(spark: SparkSession, data_dir: str, dates: list[dt.date]
 
     def train(day: dt.date) -> TableModel:
         known = F.when(F.col("payment_date") < F.lit(day), F.col(LABEL)).otherwise(0)
-        return fit_calibrated(P.stratified_folds(inputs.training_rows(rows, day).withColumn(LABEL, known), 3))[0]
+        return fit_calibrated(P.calibration_folds(inputs.training_rows(rows, day).withColumn(LABEL, known), 3))[0]
 
     def quality(test: DataFrame, model: TableModel) -> tuple[float | None, float | None]:
         scored = stable(with_probability(test, model).select(LABEL, "p_recover_30d"), "scored")

@@ -57,6 +57,19 @@ def test_stratified_folds_example(spark):
             df.where(F.col("order_id") == "o4")), 3)
 
 
+@pytest.mark.parametrize(("k", "ranges"), [(3, 16), (4, 2)])
+def test_folds_without_a_sort_are_the_same(spark, k, ranges):
+    # A third of the rows share one order id, some have none, and some are repeated.
+    rows = [("o500" if i % 3 == 0 else None if i % 11 == 0 else f"o{i * 7919 % 1000}", i % 50, int(i % 4 == 0)) for i in range(1000)]
+    df = spark.createDataFrame(rows + rows[:40], "order_id string, retries int, label_recovered_30d int")
+    df = spark.createDataFrame([], FEATURE_SCHEMA).unionByName(df, allowMissingColumns=True).repartition(5)
+    both = P.stratified_folds(df, k), P.calibration_folds(df, k, ranges=ranges)
+    folded = [f.groupBy("order_id", "retries", "label_recovered_30d", "fold").count().collect() for f in both]
+    assert len(folded[0]) > 100 and set(folded[0]) == set(folded[1])
+    with pytest.raises(ValueError):
+        P.calibration_folds(df.limit(0))
+
+
 def test_feature_roles_from_types():
     roles = {c: (r, p) for c, r, p in P.feature_roles(FEATURE_SCHEMA)}
     assert roles["amount"] == ("numeric", 1)

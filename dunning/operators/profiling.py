@@ -63,8 +63,7 @@ def describe_numeric(df: DataFrame, col: str = "amount") -> DataFrame:
         F.min(x).alias("min"),
         F.max(x).alias("max"),
     ).first()
-    known = {col: (basic["count"], basic["min"], basic["max"])}
-    q = exact_quantiles(df.select(x.alias(col)), [col], [0.25, 0.5, 0.75], known)[col]
+    q = exact_quantiles(df, [col], [0.25, 0.5, 0.75])[col]
     std = basic["std"] if basic["count"] >= 2 else None
     row = (basic["count"], basic["mean"], std, basic["min"], q[0.25], q[0.5], q[0.75], basic["max"])
     return df.sparkSession.createDataFrame(

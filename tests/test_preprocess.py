@@ -20,7 +20,7 @@ def test_median_and_standardisation_example(spark):
 def test_exact_quantiles_match_numpy(spark, monkeypatch):
     import dunning.operators.quantiles as Q
 
-    # Force the histogram narrowing path on a small input.
+    # Have tasks sort the values of a small input, too.
     monkeypatch.setattr(Q, "CANDIDATE_LIMIT", 50)
     rng = np.random.default_rng(7)
     values = np.concatenate([rng.normal(100, 40, 3000).round(2), np.full(1500, 42.0), [1e7, -5.0]])
@@ -89,3 +89,29 @@ def test_unseen_category_gives_no_indicator(spark):
     rows = frame([("z", Decimal(1), "test", 1), (None, Decimal(2), "test", 2)], ", split string, row_number bigint")
     design = P.design_long(rows, train).collect()
     assert sorted(design) == [("test", 1, 1, -1.0), ("test", 2, 1, 1.0), ("test", 2, 2, 1.0)]
+
+
+@pytest.mark.parametrize("limit", [5_000, 3])
+def test_quantiles_count_each_row_once_for_all_ranks(spark, monkeypatch, limit):
+    import dunning.operators.quantiles as Q
+
+    monkeypatch.setattr(Q, "CANDIDATE_LIMIT", limit)
+    rng = np.random.default_rng(3)
+    rows = [(float(x), None if x % 5 == 0 else int(x % 7), i % 3) for i, x in enumerate(rng.integers(-40, 40, 500))]
+    read = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    df = spark.createDataFrame(rows, "x double, y int, fold int").mapInArrow(seen, "x double, y int, fold int")
+    found = Q.quantiles_of_parts(df, ["x", "y"], [0.1, 0.5, 0.9], [F.lit(True), F.col("fold") != 1])
+    assert read.value == len(rows)
+    for part, kept in zip(found, (rows, [r for r in rows if r[2] != 1]), strict=True):
+        for i, c in enumerate("xy"):
+            values = [r[i] for r in kept if r[i] is not None]
+            assert list(part[c].values()) == pytest.approx(np.quantile(values, [0.1, 0.5, 0.9]).tolist())
+    edges = Q.covering_values(df.withColumn("none", F.lit(None).cast("int")), ["x", "none"], 4)
+    ordered = sorted(r[0] for r in rows)
+    assert edges == {"x": [ordered[124], ordered[249], ordered[374]], "none": []}

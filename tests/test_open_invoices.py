@@ -92,3 +92,13 @@ def test_boosted_trees_learn_and_reload(spark, scratch):
     assert len({(r.amount, r.provider, r.p_recover_30d) for r in got}) == 36
     with pytest.raises(ValueError):
         fit_boosted(train.where("label_recovered_30d = 1"))
+
+
+def test_trees_are_fitted_in_tasks_of_bounded_size(spark, monkeypatch):
+    from dunning.operators import boosting
+
+    monkeypatch.setattr(boosting, "TASK_ROWS", 100)
+    one_file = spark.range(1950).coalesce(1)
+    sizes = [len(task) for task in boosting._in_small_tasks(one_file, 1950).rdd.glom().collect()]
+    assert sum(sizes) == 1950 and max(sizes) <= 110
+    assert boosting._in_small_tasks(one_file.limit(90), 90).rdd.getNumPartitions() == 1

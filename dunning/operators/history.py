@@ -79,8 +79,7 @@ def with_customer_history(staged: DataFrame, carried: DataFrame | None = None) -
     # segment of their own (split across partitions like any other) and rows
     # without a date sort last in theirs, so neither changes a dated row's
     # counts; their own history is set to NULL afterwards.
-    segment_key = F.coalesce(F.col("customer_id"), F.lit(""))
-    no_customer = F.col("customer_id").isNull().alias("_no_customer")
+    segment = [F.col("customer_id").isNull(), F.coalesce(F.col("customer_id"), F.lit(""))]
     if carried is not None:
         # One synthetic row per customer, ordered before all of its real rows,
         # carries the earlier counts into the running sums.
@@ -93,17 +92,16 @@ def with_customer_history(staged: DataFrame, carried: DataFrame | None = None) -
             F.lit(True).alias(marker),
         ).select(*staged.columns, "_w_total", "_w_success", marker)
         real = staged.select("*", F.lit(1).alias("_w_total"), measures["prev_success_cnt"].alias("_w_success"), F.lit(False).alias(marker))
-        both = real.unionByName(seed).select("*", segment_key.alias("_segment"), no_customer)
+        both = real.unionByName(seed)
         order = [F.col(marker).desc()] + history_order()
         counted = running_totals(
             both,
             order,
             {"prev_total_cnt": F.col("_w_total"), "prev_success_cnt": F.col("_w_success")},
-            segment=["_no_customer", "_segment"],
+            segment=segment,
         ).where(~F.col(marker))
     else:
-        both = staged.select("*", segment_key.alias("_segment"), no_customer)
-        counted = running_totals(both, history_order(), measures, segment=["_no_customer", "_segment"])
+        counted = running_totals(staged, history_order(), measures, segment=segment)
     counted = counted.select(
         *staged.columns,
         *[F.when(keyed, F.col(c).cast("double")).alias(c) for c in ("prev_total_cnt", "prev_success_cnt")],

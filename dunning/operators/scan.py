@@ -164,7 +164,7 @@ def running_totals(
     df: DataFrame,
     order: list[Column],
     measures: dict[str, Column],
-    segment: list[str] | None = None,
+    segment: list[Column | str] | None = None,
     inclusive: bool = False,
 ) -> DataFrame:
     """For each row, add the sum of every measure over the rows before it.
@@ -175,16 +175,17 @@ def running_totals(
     after its key in ``measures`` and is 0, never NULL, when nothing precedes.
 
     Measures are whole numbers; NULL counts as 0. Whole rows are shuffled once,
-    by the sort: each task adds up its partition in the stage that sorts it.
+    by the sort, with nothing added but a tie-break: each task works out the
+    measures and adds up its partition in the stage that sorts it.
     Only the segment that a partition begins with can have rows before it, in
     earlier partitions; what they add is one row for each partition. So work is
     balanced whatever the skew, as a large segment is split like any other.
     """
-    segment, names = list(segment or []), list(measures)
+    segment, names = [F.col(s) if isinstance(s, str) else s for s in segment or []], list(measures)
     own = [F.coalesce(measures[k].cast("bigint"), F.lit(0)).alias(f"_m_{k}") for k in names]
     key = F.xxhash64(*segment) if segment else F.lit(0).cast("bigint")
-    base = df.select("*", *own, key.alias("_key"), F.monotonically_increasing_id().alias(TIE))
-    ordered = base.orderBy(*[F.col(s).asc() for s in segment], *order, F.col(TIE).asc()).drop(TIE)
+    base = df.withColumn(TIE, F.monotonically_increasing_id())
+    ordered = base.orderBy(*[s.asc() for s in segment], *order, F.col(TIE).asc()).select(*df.columns, *own, key.alias("_key"))
     upto = _running_sums("_key", *[f"_m_{k}" for k in names])
     tagged = stable(ordered.select("*", F.spark_partition_id().alias(PART), F.monotonically_increasing_id().alias(POS), upto.alias("_upto")))
 

@@ -4,7 +4,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from dunning.operators.scan import global_rank, running_totals
+from dunning.operators.scan import global_rank, running_totals, stable
 
 
 def test_global_rank_is_dense_and_ordered(spark):
@@ -55,3 +55,18 @@ def test_whole_rows_are_shuffled_once(spark):
     df = spark.range(1000).withColumn("s", F.col("id") % 3)
     plan = running_totals(df, [F.col("id").asc()], {"n": F.lit(1)}, segment=["s"])._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan and "Window" not in plan
+
+
+def test_sorted_rows_carry_no_sums(spark, monkeypatch):
+    """What a row is sorted by and adds up is worked out in place, not shuffled with it."""
+    from dunning.operators import scan
+
+    written = []
+    monkeypatch.setattr(scan, "stable", lambda df, name="scan": written.append(df) or stable(df, name))
+    df = spark.createDataFrame([("a", 2), (None, 1), ("a", 1)], "s string, k int")
+    segment = [F.col("s").isNull(), F.coalesce("s", F.lit(""))]
+    got = running_totals(df, [F.col("k").asc()], {"n": F.lit(1)}, segment=segment).collect()
+    assert {tuple(r) for r in got} == {("a", 1, 0), ("a", 2, 1), (None, 1, 0)}
+    above, below = written[0]._jdf.queryExecution().optimizedPlan().toString().split("Sort [")
+    assert "xxhash64" in above and "_m_n" in above
+    assert "xxhash64" not in below and "_m_n" not in below

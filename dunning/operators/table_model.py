@@ -37,16 +37,30 @@ class TableModel:
 
 def _margin(model: TableModel, i: int) -> Column:
     z = margin(model.members[i])
-    for feature, missing in model.missing.items():
-        known = F.coalesce(F.get(F.col(f"_estimates_{feature}"), F.lit(i)), F.lit(0.0))
-        z = z + F.when(F.col(feature).isNull(), F.lit(float(missing[i]))).otherwise(known)
+    for feature in model.missing:
+        z = z + F.col(f"_estimates_{feature}")[f"m{i}"]
     return z
 
 
+def _by_member(estimates: list[Column]) -> Column:
+    return F.struct(*[e.alias(f"m{i}") for i, e in enumerate(estimates)])
+
+
 def with_probability(rows: DataFrame, model: TableModel, name: str = "p_recover_30d") -> DataFrame:
     """Add the model's probability, the mean over its members. Category values
-    that the model does not know add nothing."""
-    found = look_up(rows, model.coefficients, list(model.missing), "estimates", "_estimates_")
+    that the model does not know add nothing.
+
+    NULLs are dealt with once for each feature, not for each member. That keeps the
+    method that Spark generates short: the JVM does not compile those of more than
+    8,000 bytes, and interprets them for every row.
+    """
+    members = range(len(model.members))
+    table = model.coefficients.withColumn("estimates", _by_member([F.coalesce(F.get("estimates", F.lit(i)), F.lit(0.0)) for i in members]))
+    found = look_up(rows, table, list(model.missing), "estimates", "_estimates_")
+    nothing = _by_member([F.lit(0.0) for _ in members])
+    for feature, missing in model.missing.items():
+        without = F.when(F.col(feature).isNull(), _by_member([F.lit(float(m)) for m in missing])).otherwise(nothing)
+        found = found.withColumn(f"_estimates_{feature}", F.coalesce(f"_estimates_{feature}", without))
     parts = [calibrated(m, _margin(model, i)) for i, m in enumerate(model.members)]
     return found.select(*[c for c in rows.columns if c != name], (sum(parts[1:], parts[0]) / F.lit(float(len(parts)))).alias(name))
 

@@ -1,5 +1,7 @@
 """Models whose coefficients are a table, and lookups in long vocabularies."""
 
+import re
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -12,7 +14,7 @@ from dunning.operators.newton import Problem, fit_together
 from dunning.operators.preprocess import design_long
 from dunning.operators.scoring import predict
 from dunning.operators.table_model import TableModel, with_probability
-from dunning.schema import FEATURE_SCHEMA
+from dunning.schema import CATEGORICAL_FEATURES, FEATURE_SCHEMA, NUMERIC_FEATURES
 from dunning.sources.model_store import load_model, save_model
 
 
@@ -43,6 +45,21 @@ def test_probability_is_the_mean_over_members(spark, model, monkeypatch, bytes_a
         assert got[provider, device] == pytest.approx(expected, abs=1e-12)
 
 
+def test_scoring_is_short_enough_to_be_compiled(spark, capsys):
+    """The JVM interprets methods of more than 8,000 bytes, row by row."""
+    table = spark.createDataFrame([(f, "a", 1, [1.0, 2.0, 3.0, 4.0]) for f in CATEGORICAL_FEATURES], "feature string, value string, rows bigint, estimates array<double>")
+    members = tuple(Member(i, 0.1, tuple(NumericTerm(f, 2.0, 1.0, 0.5, 0.3) for f in NUMERIC_FEATURES), -1.0, 0.2) for i in range(4))
+    rows = spark.createDataFrame([], FEATURE_SCHEMA)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        with_probability(rows.repartition(2), TableModel(members, table, dict.fromkeys(CATEGORICAL_FEATURES, (1.0,) * 4))).explain("codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert 1000 < max(sizes) <= 8000
+
+
 def test_saved_model_scores_the_same(spark, model, scratch):
     save_model(model, f"{scratch}/model")
     save_model(model, f"{scratch}/model")

@@ -17,7 +17,7 @@ from dunning.operators import preprocess as P
 from dunning.operators.boosting import fit_boosted, load_boosted, save_boosted, with_boosted_probability
 from dunning.operators.model import margin, probability, require_features
 from dunning.operators.scan import scratch_path, stable
-from dunning.operators.scoring import flag_top_k, rank_by_value, score_and_flag, score_rows
+from dunning.operators.scoring import flag_top_k, rank_by_value, rows_to_score, score_and_flag, score_rows
 from dunning.operators.table_model import TableModel, model_terms, with_probability
 from dunning.operators.training import fit_calibrated, fit_logistic, fit_sigmoid
 from dunning.plans import inputs
@@ -194,9 +194,9 @@ def score_with_trained_model(spark: SparkSession, data_dir: str, k: int = CAPACI
     loaded = load_model(spark, path)
     rows = inputs.features(spark, data_dir)
     require_features(rows, loaded)
-    rows = with_probability(rows, trained, "p_as_trained")
+    rows = stable(with_probability(rows_to_score(rows), trained, "p_as_trained").select(*loaded.features, "order_id", "customer_id", "p_as_trained"), "scored")
     columns = ["order_id", "customer_id", "amount", "p_as_trained", "p_recover_30d", "ev_recovered"]
-    ranked = rank_by_value(score_rows(rows, loaded).select(*columns))
+    ranked = rank_by_value(score_rows(rows, loaded, scope="all").select(*columns))
     return flag_top_k(ranked, k).select(*columns, "priority_flag")
 
 

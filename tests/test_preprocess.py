@@ -1,3 +1,4 @@
+from bisect import bisect_right
 from decimal import Decimal
 
 import numpy as np
@@ -70,6 +71,15 @@ def test_folds_without_a_sort_are_the_same(spark, k, ranges):
         P.calibration_folds(df.limit(0))
 
 
+@pytest.mark.parametrize("n", [0, 1, 2, 7, 8, 63])
+def test_ranges_of_order_ids_are_found_by_binary_search(spark, n):
+    pivots = sorted(f"{'Zaé\U0001f600'[i % 4]}{i // 2}" for i in range(n))
+    ids = ["", "Z", "a3", "zz", "\U0001f600", "\U0001f601", *pivots]
+    rows = spark.createDataFrame([(x,) for x in ids], "order_id string")
+    found = rows.select("order_id", P._at_or_below(pivots, F.col("order_id")).alias("place")).collect()
+    assert {r.order_id: r.place for r in found} == {x: bisect_right(pivots, x) for x in ids}
+
+
 def test_feature_roles_from_types():
     roles = {c: (r, p) for c, r, p in P.feature_roles(FEATURE_SCHEMA)}
     assert roles["amount"] == ("numeric", 1)

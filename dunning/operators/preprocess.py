@@ -214,11 +214,11 @@ def stratified_folds(train: DataFrame, k: int = 3, label: str = LABEL) -> DataFr
     return counted.withColumn("fold", _fold_at(label, place, ends)).drop(*[f"_class{c}" for c in ends])
 
 
-def _at_or_below(pivots: list[str], text: Column) -> Column:
-    """How many of the ascending ``pivots`` are at or below ``text``, by binary search."""
-    table = F.lit(pivots).cast("array<string>")
+def _at_or_below(pivots: list, value: Column, kind: str = "string") -> Column:
+    """How many of the ascending ``pivots`` of type ``kind`` are at or below ``value``, by binary search. NULL has none."""
+    table = F.lit(pivots).cast(f"array<{kind}>")
     steps = [1 << i for i in reversed(range(len(pivots).bit_length()))]
-    further = lambda found, step: found + F.when(F.get(table, found + step - 1) <= text, step).otherwise(0)
+    further = lambda found, step: found + F.when(F.get(table, found + step - 1) <= value, step).otherwise(0)
     return F.aggregate(F.lit(steps).cast("array<int>"), F.lit(0), further)
 
 

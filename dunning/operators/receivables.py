@@ -20,10 +20,14 @@ def current_invoices(staged: DataFrame) -> DataFrame:
     the greater value in the first column that differs. Rows without an
     order_id cannot be matched and are all kept. ``loaded_rows`` counts the
     rows that each kept row stands for.
+
+    Rows are dealt out by order_id before they are compared. Few share one, so
+    comparing them earlier would only sort each part of the log in memory once more.
     """
     load = F.struct("payment_date", F.struct(*staged.columns).alias("row"))  # structs compare field by field
     known = (
         staged.where(F.col("order_id").isNotNull())
+        .repartition("order_id")
         .groupBy("order_id")
         .agg(F.max(load)["row"].alias("row"), F.count(F.lit(1)).alias("loaded_rows"))
         .select("row.*", "loaded_rows")

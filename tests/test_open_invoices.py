@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dunning.operators.boosting import fit_boosted, load_boosted, save_boosted, with_boosted_probability
 from dunning.operators.cleaning import IDS, SPELLED, clean_transactions
 from dunning.operators.payment_chances import prioritise_open_invoices
+from dunning.operators.receivables import current_invoices
 from dunning.operators.scoring import rank_customers
 from dunning.operators.snapshots import open_invoice_snapshots
 from dunning.schema import CATEGORICAL_FEATURES, MODEL_FEATURES, NUMERIC_FEATURES
@@ -49,6 +50,14 @@ def test_snapshots_know_only_the_past(spark):
     ]
 
 
+def test_invoices_are_sorted_only_after_they_are_dealt_out(spark):
+    loads = spark.range(9).selectExpr("cast(id % 4 as string) order_id", "cast(null as date) payment_date", "cast(id as string) provider")
+    latest = current_invoices(loads)
+    assert sorted((r.order_id, r.provider, r.loaded_rows) for r in latest.collect()) == [("0", "8", 3), ("1", "5", 2), ("2", "6", 2), ("3", "7", 2)]
+    plan = current_invoices(loads)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(" Sort ") == 1 and plan.index(" Sort ") < plan.index("Exchange")  # a plan lists its last step first
+
+
 def test_chances_follow_age_and_never_the_future(spark):
     # Of invoices up to 9 days old one half is paid soon, of older ones none.
     past = spark.range(4000).select(

@@ -27,6 +27,8 @@ that lie in ``pending``; send the stopped load again to be sure it is stored.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +53,26 @@ def stored_features(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(_BY_MONTH).parquet(f"{store}/features").select(*FEATURE_COLUMNS)
 
 
+#: Bytes of a table's files that one task reads at most during a merge.
+TASK_BYTES = 32 << 20
+
+
+@contextmanager
+def _small_tasks(spark: SparkSession) -> Iterator[None]:
+    """Read at most :data:`TASK_BYTES` in one task inside the ``with`` block.
+
+    A task sorts its rows by month to write them, and rows take more than ten
+    times as much memory as in a file.
+    """
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, min(TASK_BYTES, spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def merge_load(
     spark: SparkSession, store: str, staged_load: DataFrame, load_id: str, as_of: dt.datetime = EXTRACTED_AT
 ) -> None:
@@ -59,7 +81,7 @@ def merge_load(
     A load sent again under its id replaces the earlier one, also when it has
     fewer rows, other months or none at all.
     """
-    with temporary_tables():
+    with temporary_tables(), _small_tasks(spark):
         _replace_months(spark, store)
         _merge_load(spark, store, stable(staged_load, "load"), load_id, as_of)
         _replace_months(spark, store)

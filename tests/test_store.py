@@ -90,3 +90,11 @@ def test_the_first_load_may_be_empty(spark, data_root, scratch):
     assert stored_features(spark, scratch).count() == 0
     merge_load(spark, scratch, staged, "all")
     assert multiset_diff(spark_rows(stored_features(spark, scratch)), spark_rows(feature_table(staged))) == ([], [])
+
+
+def test_a_merge_reads_in_small_tasks_and_restores_the_setting(spark, scratch, monkeypatch):
+    setting, seen = "spark.sql.files.maxPartitionBytes", []
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(store, "_merge_load", lambda session, *_: seen.append(int(session.conf.get(setting))))
+    merge_load(spark, scratch, spark.range(1), "one")
+    assert seen == [store.TASK_BYTES] and spark.conf.get(setting) == before

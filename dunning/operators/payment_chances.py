@@ -71,8 +71,10 @@ def prioritise_open_invoices(
     The model of a run date learns from the snapshots whose days had ended before
     it. ``snapshots`` are those of ``open_invoice_snapshots``. A run date without
     finished snapshots is an error.
+
+    The snapshots are worked out once; the fits and each run date read what was written.
     """
-    banded = with_bands(snapshots)
+    banded = with_bands(stable(snapshots, "snapshots"))
     counts = banded.where("paid_next_30d is not null").groupBy("as_of", *BANDS, "paid_next_30d").agg(F.count(F.lit(1)).alias("n"))
     counts = stable(counts, "bands")
     flagged = []
